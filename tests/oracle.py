@@ -32,9 +32,11 @@ def _norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral_value() or True else str(v)
+        return str(v.quantize(decimal.Decimal("0.01")))
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
