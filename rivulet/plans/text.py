@@ -24,14 +24,19 @@ GROUP BY word ORDER BY word
 """
 
 
-def word_count(texts: DataFrame, col: str = "text") -> DataFrame:
-    """(word, count) over every text, sorted by word.
+def word_counts(texts: DataFrame, col: str = "text") -> DataFrame:
+    """(word, count) over every text, in no particular order.
 
     Counting is a partial aggregate, so a very common word is summed inside each task
     before the shuffle.
     """
     tokens = texts.select(F.explode(words(F.col(col))).alias("word")).where(F.col("word") != "")
-    return tokens.groupBy("word").count().orderBy("word")
+    return tokens.groupBy("word").count()
+
+
+def word_count(texts: DataFrame, col: str = "text") -> DataFrame:
+    """(word, count) over every text, sorted by word."""
+    return word_counts(texts, col).orderBy("word")
 
 
 def word_count_job(spark: SparkSession, tables: str, output: str | None = None,
