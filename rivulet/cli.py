@@ -35,7 +35,6 @@ JOBS = {
     "partitioned_purchases": warehouse.partitioned_purchases_job,
     "colour_classifier_rgb": colour.colour_classifier_rgb_job,
     "colour_classifier_lab": colour.colour_classifier_lab_job,
-    "prediction_grid": colour.prediction_grid_job,
     "train_tmax_model": forecast.train_tmax_model_job,
     "train_tmax_model_no_yesterday": forecast.train_tmax_model_no_yesterday_job,
 }

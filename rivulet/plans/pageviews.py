@@ -152,7 +152,7 @@ def write_hourly_files(pagecounts: DataFrame, output: str, rows_per_file: int =
     rows = pagecounts.join(sizes, "hour")
     part = F.pmod(F.xxhash64("language", "title", "views", "bytes"), F.col("__files"))
     staged = f"{output}/_staging"
-    (rows.repartition("hour", part).select("hour", line)
+    (rows.repartition(files.write_parallelism(pagecounts), "hour", part).select("hour", line)
          .write.mode("overwrite").option("compression", "gzip")
          .partitionBy("hour").text(staged))
     _name_files_by_hour(spark, staged, output)

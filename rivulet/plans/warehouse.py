@@ -16,6 +16,7 @@ from rivulet.functions.money import cents, rounded_half, rounded_mean
 from rivulet.functions.tags import ascii_lower, parse_tags, tag, tags_ok
 from rivulet.operators.broadcast import broadcast_if_small
 from rivulet.session import scratch_path
+from rivulet.sources.files import write_parallelism
 from rivulet.sources.tables import read_table
 
 WAREHOUSE_TABLES = ["amenities", "customers", "paymentmethods", "purchases", "metro_prefixes"]
@@ -293,7 +294,7 @@ def partitioned_purchases(spark: SparkSession, purchases: DataFrame, location: s
     dates, so folders get few files, and a very busy date is split across tasks.
     """
     cols = ["purchid", "custid", "pmid", "amenid", "amount", "pdate"]
-    (purchases.select(*cols).repartitionByRange("pdate", "purchid")
+    (purchases.select(*cols).repartitionByRange(write_parallelism(purchases), "pdate", "purchid")
               .write.mode("overwrite").partitionBy("pdate").csv(location))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"""CREATE TABLE {table} (purchid STRING, custid STRING, pmid STRING,

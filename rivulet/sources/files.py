@@ -81,3 +81,13 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def write_parallelism(df: DataFrame) -> int:
+    """Tasks for a write into many folders: at least one per core, and never fewer than
+    the input's own splits, so each task's share stays near one split as the data grows.
+
+    Left to itself, adaptive execution may merge a small input into a single task, which
+    then creates every folder's file one after another.
+    """
+    return max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
