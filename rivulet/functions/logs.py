@@ -19,6 +19,17 @@ def log_field(line: Column, group: int) -> Column:
     return F.regexp_extract(line, LOG_LINE, group)
 
 
+def log_tokens(line: Column) -> Column:
+    """The ten space-separated tokens of a line that matches :data:`LOG_LINE`.
+
+    Every part of the layout is a run of non-space characters joined by single spaces,
+    so on a matching line the tokens are: host, '-', '-', '[date', 'zone]', '"METHOD',
+    path, 'HTTP/x.y"', status, bytes. One split is much cheaper than one regular
+    expression match per field.
+    """
+    return F.split(line, " ")
+
+
 def wall_clock(text: Column, fmt: str = LOG_TIME_FORMAT) -> Column:
     """``text`` as TIMESTAMP_NTZ, or NULL when it is not a real calendar time.
 

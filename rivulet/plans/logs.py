@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import schemas
-from rivulet.functions.logs import log_field, log_matches, wall_clock
+from rivulet.functions.logs import log_matches, log_tokens, wall_clock
 from rivulet.operators.moments import pearson
 from rivulet.session import scratch_path
 from rivulet.sources.keyed import append_keyed, read_keyed
@@ -66,11 +66,12 @@ def read_lines(spark: SparkSession, tables: str) -> DataFrame:
 def parse_access_log(lines: DataFrame, col: str = "line") -> DataFrame:
     """(host, datetime, path, bytes) for every line of the expected layout."""
     line = F.col(col)
-    kept = lines.where(log_matches(line))
-    return kept.select(log_field(line, 1).alias("host"),
-                       wall_clock(log_field(line, 2)).alias("datetime"),
-                       log_field(line, 4).alias("path"),
-                       log_field(line, 5).try_cast("bigint").alias("bytes"))
+    tokens = lines.where(log_matches(line)).select(log_tokens(line).alias("t"))
+    t = F.col("t")
+    return tokens.select(t[0].alias("host"),
+                         wall_clock(F.substring(t[3], 2, 1 << 20)).alias("datetime"),
+                         t[6].alias("path"),
+                         t[9].try_cast("bigint").alias("bytes"))
 
 
 def with_ids(parsed: DataFrame) -> DataFrame:
