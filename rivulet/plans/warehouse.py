@@ -141,6 +141,14 @@ def load_table(spark: SparkSession, database: str, name: str, raw: DataFrame, dd
     return table
 
 
+def load_table_from_files(spark: SparkSession, database: str, name: str, path: str, ddl: str,
+                          fmt: str = "csv") -> str:
+    """Bulk-load raw files into a managed table: headerless CSV by position, JSON by name."""
+    reader = spark.read.schema(ddl)
+    raw = reader.option("header", "false").csv(path) if fmt == "csv" else reader.json(path)
+    return load_table(spark, database, name, raw, ddl)
+
+
 def load_warehouse_tables(spark: SparkSession, tables: str, database: str) -> DataFrame:
     """Load the five raw tables as they are; (table_name, rows) read from the loaded tables."""
     counts = []
@@ -304,6 +312,21 @@ def partitioned_purchases(spark: SparkSession, purchases: DataFrame, location: s
     return spark.table(table).select(*cols)
 
 
+def read_amenities_json(spark: SparkSession, path: str, tag_fields: list[str] | None = None) -> DataFrame:
+    """Read amenity JSON lines whose ``tags`` is a nested object, dropping malformed records.
+
+    Tags are an open string map, or a fixed struct of ``tag_fields``. The time may be
+    stored under ``ts`` or ``timestamp``; either fills ``ts``.
+    """
+    tags = "MAP<STRING,STRING>" if tag_fields is None else \
+        "STRUCT<" + ", ".join(f"`{f}`: STRING" for f in tag_fields) + ">"
+    ddl = (f"amenid STRING, lat DOUBLE, lon DOUBLE, ts TIMESTAMP_NTZ, `timestamp` TIMESTAMP_NTZ, "
+           f"amenity STRING, amname STRING, tags {tags}")
+    df = spark.read.schema(ddl).option("mode", "DROPMALFORMED").json(path)
+    return df.select("amenid", "lat", "lon", F.coalesce("ts", "timestamp").alias("ts"),
+                     "amenity", "amname", "tags")
+
+
 def read_amenities(amenities: DataFrame) -> DataFrame:
     """Amenities with ``tags`` as a string map; records with malformed tags are skipped."""
     ok = amenities.where(tags_ok(F.col("tags")))

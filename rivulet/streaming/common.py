@@ -14,8 +14,14 @@ def unique_name(prefix: str) -> str:
 
 
 def finish(query: StreamingQuery, stop_after_batches: int | None = None,
-           poll_seconds: float = 0.2) -> None:
-    """Wait for an ``availableNow`` query, or stop it once enough batches have run."""
+           poll_seconds: float = 0.2, wait_seconds: float | None = None) -> None:
+    """Wait for the query to end, stop it once enough batches have run, or stop it after
+    ``wait_seconds`` (for a query on an unbounded source)."""
+    if wait_seconds is not None:
+        query.awaitTermination(wait_seconds)
+        if query.isActive:
+            query.stop()
+        return
     if stop_after_batches is None:
         query.awaitTermination()
         return
@@ -29,11 +35,24 @@ def finish(query: StreamingQuery, stop_after_batches: int | None = None,
 
 
 def complete_to_memory(result: DataFrame, name: str, checkpoint: str,
-                       stop_after_batches: int | None = None) -> DataFrame:
-    """Run an aggregating stream in complete mode into the in-memory table ``name``."""
-    query = (result.writeStream.outputMode("complete").format("memory").queryName(name)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(query, stop_after_batches)
+                       stop_after_batches: int | None = None, wait_seconds: float | None = None,
+                       console: bool = False) -> DataFrame:
+    """Run an aggregating stream in complete mode into the in-memory table ``name``.
+
+    By default the query reads what is available and ends; with ``wait_seconds`` it keeps
+    running on new input for that long. ``console`` also prints every updated result.
+    """
+    writer = (result.writeStream.outputMode("complete").format("memory").queryName(name)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if wait_seconds is None else writer
+    query = writer.start()
+    printer = None
+    if console:
+        printer = (result.writeStream.outputMode("complete").format("console")
+                   .option("checkpointLocation", checkpoint + "-console").start())
+    finish(query, stop_after_batches, wait_seconds=wait_seconds)
+    if printer is not None:
+        printer.stop()
     return result.sparkSession.table(name)
 
 

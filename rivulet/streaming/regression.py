@@ -29,6 +29,32 @@ def regression_line(points: DataFrame) -> DataFrame:
     return line_from_sums(points.agg(*regression_sums(F.col("x"), F.col("y"))))
 
 
+def file_messages(spark: SparkSession, source: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of messages from text files in ``source``, one message per line."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(source)
+
+
+def broker_messages(spark: SparkSession, servers: str, topic: str,
+                    starting_offsets: str = "earliest") -> DataFrame:
+    """A stream of message values from a Kafka topic (needs Spark's Kafka connector)."""
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
+            .select(F.col("value").cast("string").alias("value")))
+
+
+def running_line(messages: DataFrame, checkpoint: str, stop_after_batches: int | None = None,
+                 wait_seconds: float | None = None, console: bool = False,
+                 name: str | None = None) -> DataFrame:
+    """Run the regression over any message stream; returns the in-memory result (one row)."""
+    line = regression_line(parse_points(messages))
+    return complete_to_memory(line, name or unique_name("regression"), checkpoint,
+                              stop_after_batches, wait_seconds, console)
+
+
 def running_regression(spark: SparkSession, source: str, checkpoint: str | None = None,
                        max_files_per_trigger: int | None = None,
                        stop_after_batches: int | None = None, name: str | None = None) -> DataFrame:
@@ -37,14 +63,9 @@ def running_regression(spark: SparkSession, source: str, checkpoint: str | None
     Restarting with the same ``checkpoint`` resumes from the saved sums and reads only
     files that arrived since. Returns the in-memory result table (one row).
     """
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    messages = reader.text(source)
-    line = regression_line(parse_points(messages))
-    return complete_to_memory(line, name or unique_name("regression"),
-                              checkpoint or scratch(spark, "running-regression"),
-                              stop_after_batches)
+    return running_line(file_messages(spark, source, max_files_per_trigger),
+                        checkpoint or scratch(spark, "running-regression"),
+                        stop_after_batches, name=name)
 
 
 def regression_batch(spark: SparkSession, source: str) -> DataFrame:

@@ -162,3 +162,28 @@ def test_tmax_features_need_the_exact_previous_day(spark):
                                [("S", days[1], 1.0, 2.0, 3.0, 2.0)], schemas.TMAX_DAILY)
     got = rows(forecast.tmax_features(df).select("date", "day_of_year", "yesterday_tmax"))
     assert got == [(datetime.date(2024, 1, 2), 2, 1.0)]
+
+
+def test_amenity_json_files_drop_malformed_and_accept_either_time_key(spark, tmp_path):
+    # Made-up amenity records for the test; the third line is deliberately cut short.
+    (tmp_path / "a.json").write_text(
+        '{"amenid": "N1", "amenity": "cafe", "ts": "2020-01-02 03:04:05", "tags": {"cuisine": "x"}}\n'
+        '{"amenid": "N2", "amenity": "cafe", "timestamp": "2021-01-02 03:04:05", "tags": {}}\n'
+        '{"amenid": "N3", "amenity": "cafe", "tags": {"cui\n')
+    df = warehouse.read_amenities_json(spark, str(tmp_path / "a.json"))
+    got = rows(df.select("amenid", "ts", "tags"), "amenid")
+    assert got == [("N1", datetime.datetime(2020, 1, 2, 3, 4, 5), {"cuisine": "x"}),
+                   ("N2", datetime.datetime(2021, 1, 2, 3, 4, 5), {})]
+    fixed = warehouse.read_amenities_json(spark, str(tmp_path / "a.json"), ["cuisine", "website"])
+    assert [r.tags.cuisine for r in fixed.orderBy("amenid").collect()] == ["x", None]
+
+
+def test_bulk_load_csv_into_typed_table(spark, tmp_path):
+    (tmp_path / "p.csv").write_text("T1,C1,P1,N1,2024-08-01,12.50\nT2,C1,P1,,2024-08-02,\n")
+    db = warehouse.warehouse_database(spark, "bulk_load_case", str(tmp_path / "db"))
+    table = warehouse.load_table_from_files(spark, db, "purchases", str(tmp_path / "p.csv"),
+                                            schemas.PURCHASES)
+    from decimal import Decimal
+    assert rows(spark.table(table), "purchid") == [
+        ("T1", "C1", "P1", "N1", datetime.date(2024, 8, 1), Decimal("12.50")),
+        ("T2", "C1", "P1", None, datetime.date(2024, 8, 2), None)]
