@@ -84,9 +84,9 @@ def _relative(comments: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def _order_relative(df: DataFrame) -> DataFrame:
-    # The hash only breaks ties; it lets the range partitioner split a run of equal
-    # scores across tasks instead of sending them all to one.
-    return df.orderBy(F.col("rel_score").desc(), F.xxhash64("author", "rel_score"))
+    # The row position only breaks ties; it lets the range partitioner split a run of
+    # equal scores (even exact copies) across tasks instead of sending them all to one.
+    return df.orderBy(F.col("rel_score").desc(), F.monotonically_increasing_id())
 
 
 def relative_score(comments: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def write_hourly_files(pagecounts: DataFrame, output: str, rows_per_file: int =
     field = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     line = F.concat_ws(" ", "language", "title", field("views"), field("bytes")).alias("value")
     rows = pagecounts.join(sizes, "hour")
-    part = F.pmod(F.xxhash64("language", "title", "views", "bytes"), F.col("__files"))
+    part = F.pmod(F.monotonically_increasing_id(), F.col("__files"))
     staged = f"{output}/_staging"
     (rows.repartition(files.write_parallelism(pagecounts), "hour", part).select("hour", line)
          .write.mode("overwrite").option("compression", "gzip")

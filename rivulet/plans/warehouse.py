@@ -298,12 +298,14 @@ def partitioned_purchases(spark: SparkSession, purchases: DataFrame, location: s
                           table: str) -> DataFrame:
     """Write purchases as CSV in one folder per date and register an external table.
 
-    Rows are range-partitioned on (pdate, purchid): each task writes a contiguous run of
-    dates, so folders get few files, and a very busy date is split across tasks.
+    Rows are range-partitioned on (pdate, purchid, row position): each task writes a
+    contiguous run of dates, so folders get few files, and a very busy date, or a large
+    group of copies of one purchase, is split across tasks.
     """
     cols = ["purchid", "custid", "pmid", "amenid", "amount", "pdate"]
-    (purchases.select(*cols).repartitionByRange(write_parallelism(purchases), "pdate", "purchid")
-              .write.mode("overwrite").partitionBy("pdate").csv(location))
+    ranged = purchases.select(*cols, F.monotonically_increasing_id().alias("__pos"))
+    (ranged.repartitionByRange(write_parallelism(purchases), "pdate", "purchid", "__pos")
+           .drop("__pos").write.mode("overwrite").partitionBy("pdate").csv(location))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"""CREATE TABLE {table} (purchid STRING, custid STRING, pmid STRING,
                   amenid STRING, amount DECIMAL(7,2), pdate DATE)

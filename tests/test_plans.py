@@ -31,3 +31,18 @@ def test_external_table_reads_only_matching_dates(spark):
     df = warehouse.daily_average_spend_external_job(spark, data_dir("sf0.001"))
     text = plan(df)
     assert "PartitionFilters: [isnotnull(pdate" in text and "month(pdate" in text
+
+
+def test_hot_keys_are_reduced_before_every_shuffle(spark):
+    from rivulet.operators.merge import upsert_by_key
+    tables = data_dir("sf0.001")
+    parsed = logs.parse_access_log_job(spark, tables)
+    checks = {
+        "partial_max_by": upsert_by_key(parsed, parsed, ["host", "path"], ["datetime"]),
+        "partial_max(": pageviews.hourly_top_page(pageviews.read_pagecounts(spark, tables)),
+        "partial_percentile": warehouse.spend_by_residency_job(spark, tables),
+        "partial_count": logs.host_request_stats(parsed),
+        "partial_sum": warehouse.spend_by_payment_type_job(spark, tables),
+    }
+    for marker, df in checks.items():
+        assert marker in plan(df), marker
