@@ -4,17 +4,21 @@ Each round expands only the frontier (the nodes found in the previous round), re
 nodes already known with an anti-join, and writes the new rows to its own folder on
 shared storage. Reading that folder back cuts the lineage, so round six costs the same
 to plan as round one and a lost executor never forces earlier rounds to be replayed.
+
+The edge table is stored once, bucketed by source node. Every round joins the frontier
+to it on that key, so only the frontier is shuffled; the edges never move again.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from rivulet.session import scratch_path
+from rivulet.session import checkpoint_root, scratch_path
 
 KNOWN_SCHEMA = "node BIGINT, source BIGINT, distance INT"
 PATH_SCHEMA = "node BIGINT, path ARRAY<BIGINT>"
@@ -27,25 +31,44 @@ class SearchResult:
     reached_destination: bool
 
 
-def _edges_on_storage(edges: DataFrame, workdir: str) -> DataFrame:
+WORK_DATABASE = "rivulet_work"
+
+
+def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None) -> DataFrame:
+    """Write (src, dst) once as a table bucketed and sorted by ``src``; return that table.
+
+    ``buckets`` defaults to the session's shuffle partitions, so a frontier shuffled for
+    the join lines up with the buckets.
+    """
     spark = edges.sparkSession
-    edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint")) \
-         .write.mode("overwrite").parquet(f"{workdir}/edges")
-    return spark.read.schema("src BIGINT, dst BIGINT").parquet(f"{workdir}/edges")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} "
+              f"LOCATION '{checkpoint_root(spark)}/{WORK_DATABASE}'")
+    name = f"{WORK_DATABASE}.edges_{uuid.uuid4().hex[:12]}"
+    (edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+          .write.mode("overwrite").option("path", f"{workdir}/edges")
+          .bucketBy(n, "src").sortBy("src").saveAsTable(name))
+    return spark.table(name)
+
+
+def _edges_on_storage(edges: DataFrame, workdir: str, stored: bool) -> DataFrame:
+    return edges if stored else store_edges(edges, workdir)
 
 
 def bfs(edges: DataFrame, source: int, destination: int | None = None, max_hops: int = 6,
-        workdir: str | None = None, snapshots: str | None = None) -> SearchResult:
+        workdir: str | None = None, snapshots: str | None = None,
+        edges_stored: bool = False) -> SearchResult:
     """Hop distance from ``source`` with every predecessor on a shortest route.
 
     Stops after ``max_hops`` rounds, after a round that finds nothing new, or after the
     round that reaches ``destination``. With ``snapshots``, the known-node table after
     every round r in 1..max_hops is written as headerless CSV to ``snapshots/round=r``;
-    rounds after the search stopped repeat the last table.
+    rounds after the search stopped repeat the last table. ``edges_stored`` says that
+    ``edges`` is already a table from :func:`store_edges`.
     """
     spark: SparkSession = edges.sparkSession
     work = workdir or scratch_path(spark, "bfs")
-    stored = _edges_on_storage(edges, work)
+    stored = _edges_on_storage(edges, work, edges_stored)
     seed = spark.createDataFrame([(source, None, 0)], KNOWN_SCHEMA)
     seed.write.mode("overwrite").parquet(f"{work}/round-0")
     paths = [f"{work}/round-0"]
@@ -86,7 +109,7 @@ def read_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
 
 
 def least_path(edges: DataFrame, source: int, destination: int, max_hops: int = 6,
-               workdir: str | None = None) -> DataFrame | None:
+               workdir: str | None = None, edges_stored: bool = False) -> DataFrame | None:
     """The lexicographically least shortest path as (node, path), or None if unreachable.
 
     All shortest paths to a node have the same length, so the least one extends the
@@ -95,7 +118,7 @@ def least_path(edges: DataFrame, source: int, destination: int, max_hops: int =
     """
     spark: SparkSession = edges.sparkSession
     work = workdir or scratch_path(spark, "least-path")
-    stored = _edges_on_storage(edges, work)
+    stored = _edges_on_storage(edges, work, edges_stored)
     schema = StructType([StructField("node", LongType()),
                          StructField("path", ArrayType(LongType()))])
     spark.createDataFrame([(source, [source])], schema).write.mode("overwrite").parquet(f"{work}/round-0")

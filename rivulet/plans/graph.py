@@ -90,10 +90,10 @@ def most_linked_node(edges: DataFrame) -> int | None:
 
 
 def shortest_path(edges: DataFrame, source: int, destination: int, max_hops: int = MAX_HOPS,
-                  workdir: str | None = None) -> DataFrame:
+                  workdir: str | None = None, edges_stored: bool = False) -> DataFrame:
     """(step, node) along the least shortest path; no rows when out of reach."""
     spark = edges.sparkSession
-    hit = frontier.least_path(edges, source, destination, max_hops, workdir)
+    hit = frontier.least_path(edges, source, destination, max_hops, workdir, edges_stored)
     if hit is None:
         return spark.createDataFrame([], "step INT, node BIGINT")
     return hit.select(F.posexplode("path").alias("step", "node")) \
@@ -132,12 +132,10 @@ def shortest_path_job(spark: SparkSession, tables: str, output: str | None = Non
                       destination: int = 0) -> DataFrame:
     """Least shortest path from the most-linked node to ``destination``, one id per line."""
     out = output or scratch_path(spark, "shortest-path")
-    edges = parse_adjacency(read_links(spark, tables))
-    edges.write.mode("overwrite").parquet(f"{out}/_edges")
-    edges = spark.read.schema("src BIGINT, dst BIGINT").parquet(f"{out}/_edges")
+    edges = frontier.store_edges(parse_adjacency(read_links(spark, tables)), f"{out}/_work")
     source = most_linked_node(edges)
     if source is None:
         return spark.createDataFrame([], "step INT, node BIGINT")
-    path = shortest_path(edges, source, destination, workdir=f"{out}/_work")
+    path = shortest_path(edges, source, destination, workdir=f"{out}/_work", edges_stored=True)
     files.write_lines(path.orderBy("step").select(F.col("node").cast("string")), f"{out}/path")
     return path
