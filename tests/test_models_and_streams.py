@@ -50,3 +50,44 @@ def test_regression_is_null_until_x_varies(spark, tmp_path):
     src.mkdir()
     (src / "a.txt").write_text("2 3\n2 5\n")
     assert regression_batch(spark, str(src)).collect() == [(None, None)]
+
+
+def test_streams_resume_from_checkpoint_without_repeats(spark, tmp_path):
+    from rivulet import schemas
+    from rivulet.plans import comments
+    from rivulet.sources.tables import stream_parquet
+    from rivulet.streaming.common import append_files, complete_to_memory, unique_name
+
+    rows = [(f"t1_{i:08d}", g, f"u{i}", s, 1700000000 + i, "made-up body")
+            for i, (g, s) in enumerate([("tea", 3), ("tea", -1), ("Elm", 4), ("tea", 0), ("ent", None)])]
+    src = tmp_path / "in"
+    spark.createDataFrame(rows[:3], schemas.COMMENTS).coalesce(1).write.parquet(str(src / "a"))
+    staged = lambda: stream_parquet(spark, str(src) + "/*", schemas.COMMENTS)
+
+    def run():
+        append_files(comments.split_by_score(staged()), "json", str(tmp_path / "out"),
+                     str(tmp_path / "ck1"), partition_by=["bucket"])
+        return complete_to_memory(comments.group_average(staged()), unique_name("means"),
+                                  str(tmp_path / "ck2"))
+
+    run()
+    spark.createDataFrame(rows[3:], schemas.COMMENTS).coalesce(1).write.parquet(str(src / "b"))
+    means = run()
+    everything = spark.createDataFrame(rows, schemas.COMMENTS)
+    written = spark.read.schema(comments.BUCKETED_SCHEMA).json(str(tmp_path / "out"))
+    assert sorted(map(tuple, written.select("subreddit", "score", "author", "bucket").collect())) == \
+        sorted(map(tuple, comments.split_by_score(everything).collect()))
+    assert sorted(map(tuple, means.collect()), key=str) == \
+        sorted(map(tuple, comments.group_average(everything).collect()), key=str)
+
+
+def test_equivalent_jobs_agree(spark):
+    from rivulet.plans import pageviews, weather
+    tables = data_dir("sf0.01")
+    pc = pageviews.read_pagecounts(spark, tables)
+    one = {(r.hour[:11], r.title) for r in pageviews.hourly_top_page(pc).collect()}
+    tied = {(r.hour, r.title) for r in pageviews.hourly_top_pages(pc).collect()}
+    assert one <= tied
+    obs = weather.read_observations(spark, tables)
+    assert sorted(map(tuple, weather.widest_temp_range(obs).collect())) == \
+        sorted(map(tuple, weather.widest_temp_range_sql(obs, "obs_equal").collect()))
