@@ -162,36 +162,56 @@ def load_warehouse_tables(spark: SparkSession, tables: str, database: str) -> Da
     return result
 
 
-def key_violations(amenities: DataFrame, customers: DataFrame, paymentmethods: DataFrame,
-                   purchases: DataFrame) -> DataFrame:
-    """One row per declared constraint with its number of breaches."""
+# Declared constraints of the warehouse tables: (constraint, table, column[, target table, target column]).
+PRIMARY_KEYS = [("pk_amenities", "amenities", "amenid"), ("pk_customers", "customers", "custid"),
+                ("pk_paymentmethods", "paymentmethods", "pmid"), ("pk_purchases", "purchases", "purchid")]
+FOREIGN_KEYS = [("fk_paymentmethods_custid", "paymentmethods", "custid", "customers", "custid"),
+                ("fk_purchases_custid", "purchases", "custid", "customers", "custid"),
+                ("fk_purchases_pmid", "purchases", "pmid", "paymentmethods", "pmid"),
+                ("fk_purchases_amenid", "purchases", "amenid", "amenities", "amenid")]
+NOT_NULL = [("nn_amenities_amenity", "amenities", "amenity")]
+
+
+def constraint_violations(tables: dict[str, DataFrame], primary_keys=PRIMARY_KEYS,
+                          foreign_keys=FOREIGN_KEYS, not_null=NOT_NULL) -> DataFrame:
+    """(constraint, violations) for every declared constraint, zeros included.
+
+    A primary key is breached once per NULL key and k - 1 times by a key on k rows; a
+    foreign key once per non-NULL value with no target row; a not-null rule once per
+    NULL. Counting is done by partial aggregates before any join, so a key held by a
+    large share of the rows is counted inside each task.
+    """
     def pk(name: str, df: DataFrame, key: str) -> DataFrame:
-        # NULL keys plus k - 1 for a key on k rows == rows - distinct non-NULL keys.
         return df.agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("violations")) \
                  .select(F.lit(name).alias("constraint"), "violations")
 
     def fk(name: str, child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
-        # Count per value first (a partial aggregate), then look the distinct values up.
         values = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("k"))
         targets = parent.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
         missing = values.join(targets, col, "left_anti")
-        return missing.agg(F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("violations")) \
+        return missing.agg(F.coalesce(F.sum("k"), F.lit(0)).alias("violations")) \
                       .select(F.lit(name).alias("constraint"), "violations")
 
-    nn = amenities.agg(F.count(F.when(F.col("amenity").isNull(), 1)).alias("violations")) \
-                  .select(F.lit("nn_amenities_amenity").alias("constraint"), "violations")
-    parts = [pk("pk_amenities", amenities, "amenid"), pk("pk_customers", customers, "custid"),
-             pk("pk_paymentmethods", paymentmethods, "pmid"), pk("pk_purchases", purchases, "purchid"),
-             fk("fk_paymentmethods_custid", paymentmethods, "custid", customers, "custid"),
-             fk("fk_purchases_custid", purchases, "custid", customers, "custid"),
-             fk("fk_purchases_pmid", purchases, "pmid", paymentmethods, "pmid"),
-             fk("fk_purchases_amenid", purchases, "amenid", amenities, "amenid"), nn]
+    def nn(name: str, df: DataFrame, col: str) -> DataFrame:
+        return df.agg(F.count(F.when(F.col(col).isNull(), 1)).alias("violations")) \
+                 .select(F.lit(name).alias("constraint"), "violations")
+
+    parts = ([pk(n, tables[t], c) for n, t, c in primary_keys]
+             + [fk(n, tables[t], c, tables[pt], pc) for n, t, c, pt, pc in foreign_keys]
+             + [nn(n, tables[t], c) for n, t, c in not_null])
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
     return result.select("constraint", F.col("violations").cast("bigint"))
 
 
+def key_violations(amenities: DataFrame, customers: DataFrame, paymentmethods: DataFrame,
+                   purchases: DataFrame) -> DataFrame:
+    """Breaches of the warehouse's declared keys and not-null rule."""
+    return constraint_violations({"amenities": amenities, "customers": customers,
+                                  "paymentmethods": paymentmethods, "purchases": purchases})
+
+
 # ---------------------------------------------------------------- reports
 
 def flag_metro_customers(customers: DataFrame, prefixes: DataFrame) -> DataFrame:
