@@ -192,3 +192,17 @@ def pageviews_from_files_job(spark: SparkSession, tables: str, output: str | Non
     out = output or scratch_path(spark, "pageview-files")
     write_hourly_files(read_pagecounts(spark, tables), out)
     return read_hourly_files(spark, out)
+
+
+def hourly_top_pages_from_files_job(spark: SparkSession, tables: str,
+                                    output: str | None = None) -> DataFrame:
+    """Tied hourly leaders computed from the hourly files, the hour taken from file names.
+
+    The English-article filter runs on the text scan next to the file-name column, so
+    it is applied while the files are read. The rows equal :func:`hourly_top_pages_job`.
+    """
+    out = output or scratch_path(spark, "hourly-top-pages-files")
+    write_hourly_files(read_pagecounts(spark, tables), f"{out}/files")
+    result = hourly_top_pages(read_hourly_files(spark, f"{out}/files"))
+    files.write_json(result, f"{out}/top")
+    return files.read_json(spark, f"{out}/top", TOP_PAGES_SCHEMA).orderBy("hour", "title")

@@ -24,6 +24,7 @@ CASES = [
     (pageviews.hourly_top_pages_job, pageviews.TIED_TOP_PAGES_PER_HOUR_SQL),
     (pageviews.hourly_top_pages_broadcast_job, pageviews.TIED_TOP_PAGES_PER_HOUR_SQL),
     (pageviews.pageviews_from_files_job, pageviews.PAGEVIEW_ROWS_BY_FILE_HOUR_SQL),
+    (pageviews.hourly_top_pages_from_files_job, pageviews.TIED_TOP_PAGES_PER_HOUR_SQL),
     (weather.weather_etl_job, weather.CANADIAN_TMAX_SQL),
     (weather.daily_temp_range_job, weather.STATION_DAY_RANGES_SQL),
     (weather.widest_temp_range_job, weather.WIDEST_RANGE_PER_DATE_SQL),
