@@ -151,17 +151,20 @@ def relative_score_broadcast_job(spark: SparkSession, tables: str,
     return relative_score_job(spark, tables, output, broadcast=True)
 
 
+QUARANTINE_SCHEMA = "id STRING, subreddit STRING, author STRING, score BIGINT, reason STRING"
+
+
 def validate_comments_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Good rows to ``clean/``, bad rows with a reason to ``quarantine/``; returns the bad rows."""
+    """Split comments in one pass: good rows form the clean table (``table=clean``), bad
+    rows with their reason the quarantine table (``table=quarantine``). Returns the bad rows.
+
+    One partitioned write produces both folders, so the input is read once.
+    """
     out = output or scratch_path(spark, "validate-comments")
     tagged = quarantine_reason(read_comments(spark, tables))
-    (tagged.where(F.col("reason").isNull()).drop("reason")
-           .write.mode("overwrite").parquet(f"{out}/clean"))
-    (tagged.where(F.col("reason").isNotNull())
-           .select("id", "subreddit", "author", "score", "reason")
-           .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    return spark.read.schema("id STRING, subreddit STRING, author STRING, score BIGINT, "
-                             "reason STRING").parquet(f"{out}/quarantine")
+    which = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    tagged.select("*", which.alias("table")).write.mode("overwrite").partitionBy("table").parquet(out)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/table=quarantine")
 
 
 def dedupe_comments_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,6 +172,6 @@ def dedupe_comments_job(spark: SparkSession, tables: str) -> DataFrame:
     return dedupe_comments(read_comments(spark, tables))
 
 
-def read_clean_comments(spark: SparkSession, path: str) -> DataFrame:
-    """The clean table written by :func:`validate_comments_job`."""
-    return spark.read.schema(schemas.COMMENTS).parquet(path)
+def read_clean_comments(spark: SparkSession, output: str) -> DataFrame:
+    """The clean table written by :func:`validate_comments_job` to ``output``."""
+    return spark.read.schema(schemas.COMMENTS).parquet(f"{output}/table=clean")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet import schemas
 from rivulet.functions.money import cents, rounded_half, rounded_mean
-from rivulet.functions.tags import ascii_lower, parse_tags, tag, tags_ok
+from rivulet.functions.tags import ascii_lower, parse_tags, tag
 from rivulet.operators.broadcast import broadcast_if_small
 from rivulet.session import scratch_path
 from rivulet.sources.files import write_parallelism
@@ -351,9 +351,9 @@ def read_amenities_json(spark: SparkSession, path: str, tag_fields: list[str] |
 
 def read_amenities(amenities: DataFrame) -> DataFrame:
     """Amenities with ``tags`` as a string map; records with malformed tags are skipped."""
-    ok = amenities.where(tags_ok(F.col("tags")))
-    return ok.select("amenid", "lat", "lon", "ts", "amenity", "amname",
-                     parse_tags(F.col("tags")).alias("tags"))
+    parsed = amenities.select("amenid", "lat", "lon", "ts", "amenity", "amname",
+                              F.col("tags").alias("__text"), parse_tags(F.col("tags")).alias("tags"))
+    return parsed.where(F.col("__text").isNull() | F.col("tags").isNotNull()).drop("__text")
 
 
 def read_amenities_struct(amenities: DataFrame, fields: list[str] = TAG_FIELDS) -> DataFrame:

@@ -187,3 +187,16 @@ def test_bulk_load_csv_into_typed_table(spark, tmp_path):
     assert rows(spark.table(table), "purchid") == [
         ("T1", "C1", "P1", "N1", datetime.date(2024, 8, 1), Decimal("12.50")),
         ("T2", "C1", "P1", None, datetime.date(2024, 8, 2), None)]
+
+
+def test_validation_splits_every_row_once(spark, tmp_path):
+    from rivulet.sources.tables import read_table
+    from tests.conftest import data_dir
+    tables = data_dir("odd")
+    bad = comments.validate_comments_job(spark, tables, str(tmp_path / "v"))
+    good = comments.read_clean_comments(spark, str(tmp_path / "v"))
+    raw = read_table(spark, tables, "comments")
+    assert good.count() + bad.count() == raw.count()
+    assert good.where("subreddit IS NULL OR score IS NULL").count() == 0
+    assert sorted(map(tuple, good.collect()), key=str) == sorted(
+        map(tuple, raw.where("subreddit IS NOT NULL AND score IS NOT NULL").collect()), key=str)
