@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import words
 from rivulet.session import scratch_path
 from rivulet.sources import files
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, spread
 
 WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
 
@@ -43,12 +43,11 @@ def word_count_job(spark: SparkSession, tables: str, output: str | None = None,
                    partitions: int | None = None) -> DataFrame:
     """Count words of ``documents.text``; write one 'word count' line per word, sorted.
 
-    ``partitions`` spreads the input over that many partitions right after the read.
+    ``partitions`` spreads the input over that many partitions right after the read;
+    by default the texts are spread over the cores when the scan gives fewer splits.
     """
     out = output or scratch_path(spark, "word-count")
-    texts = read_table(spark, tables, "documents").select("text")
-    if partitions:
-        texts = texts.repartition(partitions)
+    texts = spread(read_table(spark, tables, "documents").select("text"), partitions)
     counted = word_count(texts)
     files.write_lines(counted.select(F.concat_ws(" ", "word", F.col("count").cast("string"))), out)
     back = files.read_csv(spark, out, WORD_COUNT_SCHEMA, sep=" ", quote="")

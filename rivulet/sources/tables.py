@@ -49,3 +49,16 @@ def stream_parquet(spark: SparkSession, path: str, ddl: str,
         parent, leaf = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", leaf).parquet(parent)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly over ``partitions``, or over the cluster's cores when the scan
+    yields fewer splits than that (a table stored as one large row group, say).
+
+    Meant for CPU-heavy per-row work such as parsing text. On large inputs the scan
+    already has more splits than cores and the data is left where it is.
+    """
+    if partitions:
+        return df.repartition(partitions)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
