@@ -15,10 +15,6 @@ def log_matches(line: Column) -> Column:
     return line.rlike(LOG_LINE)
 
 
-def log_field(line: Column, group: int) -> Column:
-    return F.regexp_extract(line, LOG_LINE, group)
-
-
 def log_tokens(line: Column) -> Column:
     """The ten space-separated tokens of a line that matches :data:`LOG_LINE`.
 

@@ -16,11 +16,6 @@ def parse_tags(text: Column) -> Column:
     return F.from_json(text, TAG_MAP)
 
 
-def tags_ok(text: Column) -> Column:
-    """True unless the text is present but is not a JSON object (a malformed record)."""
-    return text.isNull() | parse_tags(text).isNotNull()
-
-
 def tag(tags: Column, key: str) -> Column:
     """The value of ``key`` (exact case), NULL when absent."""
     return F.try_element_at(tags, F.lit(key))

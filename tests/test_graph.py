@@ -4,8 +4,6 @@ import itertools
 import random
 from collections import deque
 
-from pyspark.sql import functions as F
-
 from rivulet.operators.frontier import bfs, read_snapshots
 from rivulet.plans import graph
 
