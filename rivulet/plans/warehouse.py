@@ -15,6 +15,7 @@ from rivulet import schemas
 from rivulet.functions.money import cents, rounded_half, rounded_mean
 from rivulet.functions.tags import ascii_lower, parse_tags, tag
 from rivulet.operators.broadcast import broadcast_if_small
+from rivulet.operators.quantiles import middle_values
 from rivulet.session import scratch_path
 from rivulet.sources.files import write_parallelism
 from rivulet.sources.tables import read_table
@@ -255,22 +256,24 @@ def spend_by_residency(purchases: DataFrame, customers: DataFrame, prefixes: Dat
     """Count, rounded mean and exact median of purchases per residency segment.
 
     Purchases are first folded to a histogram of (buyer, cents) with counts, so the join
-    and the median run on distinct amounts per buyer; the median is Spark's exact
-    ``percentile`` with those counts as frequencies.
+    runs on distinct amounts per buyer. The exact median comes from
+    :func:`rivulet.operators.quantiles.middle_values`, which never gathers a segment
+    into one task.
     """
     c = cents(F.col("amount"))
     hist = purchases.groupBy("custid", c.alias("c")).agg(F.count(F.lit(1)).alias("k"))
-    rows = hist.join(_segments(customers, prefixes, province), "custid")
     keys = ["from_van", "from_bc_non_van"]
+    rows = hist.join(_segments(customers, prefixes, province), "custid") \
+               .groupBy(*keys, "c").agg(F.sum("k").alias("k"))
     kept = F.when(F.col("c").isNotNull(), F.col("k"))
-    agg = rows.groupBy(*keys).agg(
-        F.coalesce(F.sum(kept), F.lit(0)).alias("n"),
-        F.sum(F.col("c") * F.col("k")).alias("total"),
-        F.percentile(F.col("c"), F.lit(0.5), F.col("k")).alias("mid"))
-    return agg.select(*keys, F.col("n").cast("bigint").alias("n"),
-                      rounded_mean(F.col("total"), F.col("n")).alias("average"),
-                      F.when(F.col("n") > 0, rounded_half((F.col("mid") * 2).cast("bigint")))
-                       .alias("median"))
+    agg = rows.groupBy(*keys).agg(F.coalesce(F.sum(kept), F.lit(0)).alias("n"),
+                                  F.sum(F.col("c") * F.col("k")).alias("total"))
+    mids = middle_values(rows, keys, "c", "k")
+    joined = agg.join(mids, keys, "left")
+    return joined.select(*keys, F.col("n").cast("bigint").alias("n"),
+                         rounded_mean(F.col("total"), F.col("n")).alias("average"),
+                         F.when(F.col("n") > 0, rounded_half(F.col("lo") + F.col("hi")))
+                          .alias("median"))
 
 
 def approx_spend_by_residency(purchases: DataFrame, customers: DataFrame, prefixes: DataFrame,

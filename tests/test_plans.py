@@ -40,7 +40,6 @@ def test_hot_keys_are_reduced_before_every_shuffle(spark):
     checks = {
         "partial_max_by": upsert_by_key(parsed, parsed, ["host", "path"], ["datetime"]),
         "partial_max(": pageviews.hourly_top_page(pageviews.read_pagecounts(spark, tables)),
-        "partial_percentile": warehouse.spend_by_residency_job(spark, tables),
         "partial_count": logs.host_request_stats(parsed),
         "partial_sum": warehouse.spend_by_payment_type_job(spark, tables),
     }

@@ -200,3 +200,20 @@ def test_validation_splits_every_row_once(spark, tmp_path):
     assert good.where("subreddit IS NULL OR score IS NULL").count() == 0
     assert sorted(map(tuple, good.collect()), key=str) == sorted(
         map(tuple, raw.where("subreddit IS NOT NULL AND score IS NOT NULL").collect()), key=str)
+
+
+def test_middle_values_match_a_sort_with_weights(spark):
+    import random
+    from rivulet.operators.quantiles import middle_values
+    rng = random.Random(3)
+    data = [(g, rng.randint(-5, 40), rng.randint(1, 4)) for g in ("a", "b", "c") for _ in range(rng.randint(1, 60))]
+    data += [("d", None, 2), ("e", 7, 1)]
+    df = spark.createDataFrame(data, "g string, v int, w bigint").repartition(5)
+    got = {r.g: (r.lo, r.hi) for r in middle_values(df, ["g"], "v", "w").collect()}
+    for g in {d[0] for d in data}:
+        vals = sorted(v for gg, v, w in data if gg == g and v is not None for _ in range(w))
+        if not vals:
+            assert g not in got
+            continue
+        n = len(vals)
+        assert got[g] == (vals[(n + 1) // 2 - 1], vals[n // 2]), g
