@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.broadcast import broadcast_if_small, materialize
+from rivulet.operators.broadcast import materialize
 from rivulet.sources.files import write_parallelism
 
 
@@ -27,14 +27,15 @@ def middle_values(hist: DataFrame, keys: Sequence[str], value: str, weight: str)
     """
     keys = list(keys)
     kept = hist.where(F.col(value).isNotNull()).select(*keys, value, weight)
-    ranged = materialize(kept.repartitionByRange(write_parallelism(kept), *keys, value)
+    ranged = materialize(kept.repartitionByRange(write_parallelism(kept, scan=False), *keys, value)
                              .select("*", F.spark_partition_id().alias("__part")))
     blocks = ranged.groupBy(*keys, "__part").agg(F.sum(weight).alias("__block"))
     by_part = Window.partitionBy(*keys).orderBy("__part")
     blocks = blocks.select(*keys, "__part",
                            (F.sum("__block").over(by_part) - F.col("__block")).alias("__before"),
                            F.sum("__block").over(Window.partitionBy(*keys)).alias("__n"))
-    blocks, _ = broadcast_if_small(blocks)
+    # blocks has one row per (group, partition); adaptive execution broadcasts it when
+    # its measured size is small and keeps a shuffle join otherwise.
     within = Window.partitionBy(*keys, "__part").orderBy(value) \
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranks = ranged.join(blocks, [*keys, "__part"]).select(

@@ -83,11 +83,17 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
     writer.csv(path)
 
 
-def write_parallelism(df: DataFrame) -> int:
-    """Tasks for a write into many folders: at least one per core, and never fewer than
-    the input's own splits, so each task's share stays near one split as the data grows.
+def write_parallelism(df: DataFrame, scan: bool = True) -> int:
+    """Tasks for a range-partitioned step: at least one per core and at least the
+    session's shuffle partitions; for a plain file scan (``scan=True``) also never fewer
+    than its splits, so each task's share stays near one split as the data grows.
 
     Left to itself, adaptive execution may merge a small input into a single task, which
-    then creates every folder's file one after another.
+    then creates every folder's file one after another. Only pass ``scan=True`` for a
+    DataFrame that reads files without a shuffle: asking a shuffled plan for its
+    partitions would run the shuffle.
     """
-    return max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(n, df.rdd.getNumPartitions()) if scan else n
