@@ -57,3 +57,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used folder path under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SAVED_MODELS: dict[tuple, str] = {}
+
+
+def remember_model(spark: SparkSession, key: tuple, path: str) -> str:
+    """Record where this session saved the model identified by ``key``."""
+    _SAVED_MODELS[(spark.sparkContext.applicationId, *key)] = path
+    return path
+
+
+def saved_model(spark: SparkSession, key: tuple, train) -> str:
+    """Path of the model this session saved under ``key``, if it still loads; otherwise
+    ``train()`` is called, and must save a model and return its path."""
+    from pyspark.ml import PipelineModel
+
+    path = _SAVED_MODELS.get((spark.sparkContext.applicationId, *key))
+    if path is not None:
+        try:
+            PipelineModel.load(path)
+            return path
+        except Exception:
+            pass
+    return remember_model(spark, key, train())
