@@ -91,3 +91,47 @@ def test_equivalent_jobs_agree(spark):
     obs = weather.read_observations(spark, tables)
     assert sorted(map(tuple, weather.widest_temp_range(obs).collect())) == \
         sorted(map(tuple, weather.widest_temp_range_sql(obs, "obs_equal").collect()))
+
+
+def test_approximate_median_is_within_one_percent_of_the_middle_rank(spark):
+    from rivulet.plans import warehouse
+    tables = data_dir("sf0.01")
+    read = lambda t: warehouse.read(spark, tables, t)
+    approx = warehouse.approx_spend_by_residency(read("purchases"), read("customers"), read("metro_prefixes"))
+    exact = warehouse.spend_by_residency(read("purchases"), read("customers"), read("metro_prefixes"))
+    segs = warehouse._segments(read("customers"), read("metro_prefixes"), "BC")
+    amounts = read("purchases").join(segs, "custid").where(F.col("amount").isNotNull())
+    exact_rows = {(r.from_van, r.from_bc_non_van): r for r in exact.collect()}
+    for r in approx.collect():
+        key = (r.from_van, r.from_bc_non_van)
+        assert (r.n, r.average) == (exact_rows[key].n, exact_rows[key].average)
+        vals = sorted(x.amount for x in amounts.where((F.col("from_van") == key[0]) &
+                                                      (F.col("from_bc_non_van") == key[1])).collect())
+        middle = -(-len(vals) // 2)
+        positions = [i + 1 for i, v in enumerate(vals) if v == r.median]
+        assert positions and min(abs(p - middle) for p in positions) <= 0.01 * len(vals)
+
+
+def test_forecasts_grid_and_place_only_model(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+    tables = data_dir("sf0.01")
+    daily = forecast.read_daily(spark, tables)
+    forecast.train_tmax_model_job(spark, tables, str(tmp_path / "m"))
+    model = PipelineModel.load(str(tmp_path / "m" / "model"))
+    pred = forecast.predict_tomorrow(model, daily)
+    complete = daily.where("tmax IS NOT NULL AND elevation IS NOT NULL")
+    last = complete.groupBy("station").agg(F.max("date").alias("d"))
+    assert pred.count() == last.count() == pred.select("station").distinct().count()
+    joined = pred.join(last, "station").join(complete.withColumnRenamed("date", "d"), ["station", "d"])
+    assert joined.where(F.col("date") != F.date_add("d", 1)).count() == 0
+    assert joined.agg(F.avg(F.abs(F.col("prediction") - F.col("tmax")))).collect()[0][0] < 8
+    place = forecast.evaluate_tmax_model_job(spark, tables, use_yesterday=False).collect()[0]
+    full = forecast.evaluate_tmax_model_job(spark, tables).collect()[0]
+    assert place.r2 >= 0.70 and place.r2 < full.r2
+
+    grid = colour.prediction_grid_job(spark, tables)
+    words = {r.word for r in colour.read_colours(spark, tables).where("word IS NOT NULL").select("word").distinct().collect()}
+    got = grid.agg(F.count("*"), F.countDistinct("labA", "labB"), F.countDistinct("word"),
+                   F.min("R"), F.max("B")).collect()[0]
+    assert got[0] == got[1] == 65536 and got[2] >= 5 and got[3] >= 0 and got[4] <= 255
+    assert {r.word for r in grid.select("word").distinct().collect()} <= words
