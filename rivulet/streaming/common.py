@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def unique_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
 def finish(query: StreamingQuery, stop_after_batches: int | None = None,
            poll_seconds: float = 0.2, wait_seconds: float | None = None) -> None:
     """Wait for the query to end, stop it once enough batches have run, or stop it after
@@ -34,15 +29,20 @@ def finish(query: StreamingQuery, stop_after_batches: int | None = None,
     query.awaitTermination()
 
 
-def complete_to_memory(result: DataFrame, name: str, checkpoint: str,
-                       stop_after_batches: int | None = None, wait_seconds: float | None = None,
-                       console: bool = False) -> DataFrame:
-    """Run an aggregating stream in complete mode into the in-memory table ``name``.
+def complete_to_table(result: DataFrame, path: str, checkpoint: str,
+                      stop_after_batches: int | None = None, wait_seconds: float | None = None,
+                      console: bool = False) -> DataFrame:
+    """Run an aggregating stream in complete mode; after every batch the whole result
+    replaces the parquet table at ``path``. Returns that table.
 
-    By default the query reads what is available and ends; with ``wait_seconds`` it keeps
-    running on new input for that long. ``console`` also prints every updated result.
+    The result is written by the executors, so it never has to fit on the Spark driver.
+    Replaying a batch after a failure rewrites the same result, so the table ends right.
+    ``console`` also prints every updated result.
     """
-    writer = (result.writeStream.outputMode("complete").format("memory").queryName(name)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
+
+    writer = (result.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if wait_seconds is None else writer
     query = writer.start()
@@ -53,7 +53,7 @@ def complete_to_memory(result: DataFrame, name: str, checkpoint: str,
     finish(query, stop_after_batches, wait_seconds=wait_seconds)
     if printer is not None:
         printer.stop()
-    return result.sparkSession.table(name)
+    return result.sparkSession.read.schema(result.schema).parquet(path)
 
 
 def append_files(result: DataFrame, fmt: str, path: str, checkpoint: str,

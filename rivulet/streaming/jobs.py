@@ -10,21 +10,21 @@ from rivulet.operators.moments import pearson
 from rivulet.plans import comments, logs, pageviews, weather
 from rivulet.plans.text import word_counts
 from rivulet.sources.tables import stream_table
-from rivulet.streaming.common import append_files, complete_to_memory, scratch, unique_name
+from rivulet.streaming.common import append_files, complete_to_table, scratch
 
 
-def stream_word_count(spark: SparkSession, tables: str, checkpoint: str | None = None) -> DataFrame:
+def stream_word_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Word counts kept in checkpointed state while documents arrive."""
+    out = output or scratch(spark, "stream-word-count")
     docs = stream_table(spark, tables, "documents").select("text")
-    return complete_to_memory(word_counts(docs), unique_name("word_counts"),
-                              checkpoint or scratch(spark, "stream-word-count"))
+    return complete_to_table(word_counts(docs), f"{out}/counts", f"{out}/_checkpoint")
 
 
-def stream_group_average(spark: SparkSession, tables: str, checkpoint: str | None = None) -> DataFrame:
+def stream_group_average(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Per-group mean scores kept up to date as comments arrive."""
+    out = output or scratch(spark, "stream-group-average")
     stream = stream_table(spark, tables, "comments")
-    return complete_to_memory(comments.group_average(stream), unique_name("group_means"),
-                              checkpoint or scratch(spark, "stream-group-average"))
+    return complete_to_table(comments.group_average(stream), f"{out}/means", f"{out}/_checkpoint")
 
 
 def stream_split_by_score(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -53,12 +53,12 @@ def stream_load_logs(spark: SparkSession, tables: str, output: str | None = None
     return spark.read.schema(schemas.STORED_LOG).parquet(f"{out}/stored")
 
 
-def stream_total_bytes(spark: SparkSession, tables: str, checkpoint: str | None = None) -> DataFrame:
+def stream_total_bytes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Running sum of bytes over all parsed lines."""
+    out = output or scratch(spark, "stream-total-bytes")
     parsed = logs.parse_access_log(stream_table(spark, tables, "access_lines"))
     total = parsed.agg(F.sum("bytes").alias("total_bytes"))
-    table = complete_to_memory(total, unique_name("total_bytes"),
-                               checkpoint or scratch(spark, "stream-total-bytes"))
+    table = complete_to_table(total, f"{out}/total", f"{out}/_checkpoint")
     return table.select(F.coalesce("total_bytes", F.lit(0)).cast("bigint").alias("total_bytes"))
 
 
@@ -82,9 +82,9 @@ def stream_log_correlation(spark: SparkSession, tables: str, output: str | None
     return spark.read.schema("n BIGINT, r DOUBLE, r2 DOUBLE").parquet(f"{out}/result")
 
 
-def stream_hourly_max_views(spark: SparkSession, tables: str, checkpoint: str | None = None) -> DataFrame:
+def stream_hourly_max_views(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Hourly maxima over arriving page views. There is no watermark, so a late row still
     updates its hour; the state holds one row per hour."""
+    out = output or scratch(spark, "stream-hourly-max")
     stream = stream_table(spark, tables, "pagecounts")
-    return complete_to_memory(pageviews.hourly_max_views(stream), unique_name("hourly_max"),
-                              checkpoint or scratch(spark, "stream-hourly-max"))
+    return complete_to_table(pageviews.hourly_max_views(stream), f"{out}/maxima", f"{out}/_checkpoint")

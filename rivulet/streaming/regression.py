@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.moments import line_from_sums, regression_sums
-from rivulet.streaming.common import complete_to_memory, scratch, unique_name
+from rivulet.streaming.common import complete_to_table, scratch
 
 
 def parse_points(messages: DataFrame, col: str = "value") -> DataFrame:
@@ -48,24 +48,24 @@ def broker_messages(spark: SparkSession, servers: str, topic: str,
 
 def running_line(messages: DataFrame, checkpoint: str, stop_after_batches: int | None = None,
                  wait_seconds: float | None = None, console: bool = False,
-                 name: str | None = None) -> DataFrame:
-    """Run the regression over any message stream; returns the in-memory result (one row)."""
+                 output: str | None = None) -> DataFrame:
+    """Run the regression over any message stream; returns the result table (one row),
+    rewritten after every batch at ``output`` (default: beside the checkpoint)."""
     line = regression_line(parse_points(messages))
-    return complete_to_memory(line, name or unique_name("regression"), checkpoint,
-                              stop_after_batches, wait_seconds, console)
+    return complete_to_table(line, output or f"{checkpoint}-line", checkpoint,
+                             stop_after_batches, wait_seconds, console)
 
 
 def running_regression(spark: SparkSession, source: str, checkpoint: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       stop_after_batches: int | None = None, name: str | None = None) -> DataFrame:
+                       stop_after_batches: int | None = None) -> DataFrame:
     """Run the stream over the message files in ``source`` (text, one message per line).
 
     Restarting with the same ``checkpoint`` resumes from the saved sums and reads only
-    files that arrived since. Returns the in-memory result table (one row).
+    files that arrived since. Returns the result table (one row).
     """
     return running_line(file_messages(spark, source, max_files_per_trigger),
-                        checkpoint or scratch(spark, "running-regression"),
-                        stop_after_batches, name=name)
+                        checkpoint or scratch(spark, "running-regression"), stop_after_batches)
 
 
 def regression_batch(spark: SparkSession, source: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_streams_resume_from_checkpoint_without_repeats(spark, tmp_path):
     from rivulet import schemas
     from rivulet.plans import comments
     from rivulet.sources.tables import stream_parquet
-    from rivulet.streaming.common import append_files, complete_to_memory, unique_name
+    from rivulet.streaming.common import append_files, complete_to_table
 
     rows = [(f"t1_{i:08d}", g, f"u{i}", s, 1700000000 + i, "made-up body")
             for i, (g, s) in enumerate([("tea", 3), ("tea", -1), ("Elm", 4), ("tea", 0), ("ent", None)])]
@@ -67,8 +67,8 @@ def test_streams_resume_from_checkpoint_without_repeats(spark, tmp_path):
     def run():
         append_files(comments.split_by_score(staged()), "json", str(tmp_path / "out"),
                      str(tmp_path / "ck1"), partition_by=["bucket"])
-        return complete_to_memory(comments.group_average(staged()), unique_name("means"),
-                                  str(tmp_path / "ck2"))
+        return complete_to_table(comments.group_average(staged()), str(tmp_path / "means"),
+                                 str(tmp_path / "ck2"))
 
     run()
     spark.createDataFrame(rows[3:], schemas.COMMENTS).coalesce(1).write.parquet(str(src / "b"))
