@@ -122,6 +122,16 @@ def read_stored_logs(spark: SparkSession, target: str | None, fmt: str = "parque
     return read_keyed(spark, target, schemas.STORED_LOG, fmt=fmt, options=options)
 
 
+def stored_rows_for_host(spark: SparkSession, target: str, host: str) -> DataFrame:
+    """One host's rows read from the stored table.
+
+    Each stored file is sorted by (host, id), so the equality filter, pushed to the
+    parquet reader, skips every row group whose host range excludes ``host``.
+    """
+    stored = read_stored_logs(spark, target)
+    return stored.where(F.col("host") == host)
+
+
 def load_logs_resumable(spark: SparkSession, source: str, target: str, checkpoint: str,
                         files_per_batch: int = 1, stop_after_batches: int | None = None,
                         poll_seconds: float = 0.2) -> None:
@@ -192,3 +202,11 @@ def host_request_stats_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def logs_for_host_job(spark: SparkSession, tables: str, host: str = BUSIEST_HOST) -> DataFrame:
     return logs_for_host(read_lines(spark, tables), host)
+
+
+def stored_logs_for_host_job(spark: SparkSession, tables: str, output: str | None = None,
+                             host: str = BUSIEST_HOST) -> DataFrame:
+    """Load the lines once into the keyed table, then look one host up in it."""
+    out = output or scratch_path(spark, "stored-logs")
+    load_logs(read_lines(spark, tables), out)
+    return stored_rows_for_host(spark, out, host).drop("id")

@@ -33,6 +33,7 @@ CASES = [
     (logs.host_request_stats_job, logs.REQUESTS_AND_BYTES_PER_HOST_SQL),
     (logs.total_bytes_job, logs.TOTAL_BYTES_SQL),
     (logs.logs_for_host_job, logs.ROWS_OF_BUSIEST_HOST_SQL),
+    (logs.stored_logs_for_host_job, logs.ROWS_OF_BUSIEST_HOST_SQL),
     (logs.log_correlation_job, logs.REQUEST_BYTES_CORRELATION_SQL),
     (logs.stored_log_correlation_job, logs.REQUEST_BYTES_CORRELATION_SQL),
     (graph.parse_adjacency_job, graph.EDGE_LIST_SQL),

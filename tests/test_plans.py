@@ -45,3 +45,9 @@ def test_hot_keys_are_reduced_before_every_shuffle(spark):
     }
     for marker, df in checks.items():
         assert marker in plan(df), marker
+
+
+def test_stored_table_lookup_pushes_the_host_filter(spark, tmp_path):
+    logs.load_logs(logs.read_lines(spark, data_dir("sf0.001")), str(tmp_path / "stored"))
+    df = logs.stored_rows_for_host(spark, str(tmp_path / "stored"), logs.BUSIEST_HOST)
+    assert "EqualTo(host,crawl7.indexbot.example)" in plan(df)
