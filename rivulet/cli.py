@@ -1,7 +1,7 @@
 """Run one job from the command line: ``python -m rivulet.cli JOB INPUT OUTPUT``.
 
-INPUT is a folder of parquet tables (``<name>.parquet``); OUTPUT is the folder the job
-writes to. The result is also summarised on standard output as a row count.
+INPUT is a folder of parquet tables (``<name>.parquet``), or for ``word_count_text`` a
+folder of text files; OUTPUT is the folder the job writes to. The result is also summarised on standard output as a row count.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from rivulet.session import build_session
 
 JOBS = {
     "word_count": text.word_count_job,
+    "word_count_text": text.word_count_text_job,
     "group_average": comments.group_average_job,
     "split_by_score": comments.split_by_score_job,
     "relative_score": comments.relative_score_job,
@@ -43,7 +44,7 @@ JOBS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("input", help="folder of input parquet tables")
+    parser.add_argument("input", help="folder of input parquet tables (or text files)")
     parser.add_argument("output", help="folder for the job's output")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)

@@ -52,3 +52,18 @@ def word_count_job(spark: SparkSession, tables: str, output: str | None = None,
     files.write_lines(counted.select(F.concat_ws(" ", "word", F.col("count").cast("string"))), out)
     back = files.read_csv(spark, out, WORD_COUNT_SCHEMA, sep=" ", quote="")
     return back.orderBy("word")
+
+
+def word_count_text_job(spark: SparkSession, path: str, output: str | None = None,
+                        partitions: int | None = None) -> DataFrame:
+    """Count words of every line under ``path`` (plain or gzip text files, sub-folders
+    included); write one 'word count' line per word, sorted.
+
+    Gzip files cannot be split, so a few large ones arrive as a few partitions;
+    ``partitions`` spreads the lines right after the read.
+    """
+    out = output or scratch_path(spark, "word-count-text")
+    lines = files.read_text(spark, path, recursive=True, partitions=partitions)
+    counted = word_count(lines, "value")
+    files.write_lines(counted.select(F.concat_ws(" ", "word", F.col("count").cast("string"))), out)
+    return files.read_csv(spark, out, WORD_COUNT_SCHEMA, sep=" ", quote="").orderBy("word")

@@ -26,3 +26,13 @@ def test_gzip_log_files_parse_like_plain_lines(spark, tmp_path):
     df = read_text(spark, str(tmp_path / "logs"), recursive=True, partitions=2)
     got = sorted(tuple(r) for r in logs.parse_access_log(df, "value").select("host", "bytes").collect())
     assert got == [("h1", 10), ("h1", 30)]
+
+
+def test_word_count_over_gzip_text_files(spark, tmp_path):
+    from rivulet.plans import text
+    (tmp_path / "in").mkdir()
+    with gzip.open(tmp_path / "in" / "a.txt.gz", "wt", encoding="utf-8") as f:
+        f.write("It's a_b, A!\n\nÉté été\n")
+    (tmp_path / "in" / "b.txt").write_text("b B\n", encoding="utf-8")
+    got = [tuple(r) for r in text.word_count_text_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), 3).collect()]
+    assert got == [("a", 2), ("b", 3), ("it", 1), ("s", 1), ("été", 2)]
