@@ -40,6 +40,29 @@ def build_session(app: str = "rivulet", master: str | None = None,
     return builder.getOrCreate()
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
+                 max_partitions: int = 200_000) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on a large cluster.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of input and
+    adaptive execution merges small ones; file splits and the advisory shuffle size use
+    the same target, so a task's share of the data stays bounded as the input grows.
+    Streaming state (word counts, per-host totals) lives in RocksDB rather than on the
+    JVM heap. Pass the result as ``conf`` to :func:`build_session`.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; one is created only when none is set."""
     sc = spark.sparkContext

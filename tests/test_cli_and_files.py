@@ -36,3 +36,12 @@ def test_word_count_over_gzip_text_files(spark, tmp_path):
     (tmp_path / "in" / "b.txt").write_text("b B\n", encoding="utf-8")
     got = [tuple(r) for r in text.word_count_text_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), 3).collect()]
     assert got == [("a", 2), ("b", 3), ("it", 1), ("s", 1), ("été", 2)]
+
+
+def test_cluster_settings_grow_with_the_input():
+    from rivulet.session import cluster_conf
+    small, mid, huge = cluster_conf(1 << 30), cluster_conf(1 << 40), cluster_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert mid["spark.sql.shuffle.partitions"] == str((1 << 40) // (256 << 20))
+    assert huge["spark.sql.shuffle.partitions"] == "200000"
+    assert huge["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
