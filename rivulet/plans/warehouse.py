@@ -8,6 +8,8 @@ restaurant is summed inside each task instead of skewing a shuffle join.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -368,9 +370,10 @@ def read_amenities_struct(amenities: DataFrame, fields: list[str] = TAG_FIELDS)
 # ---------------------------------------------------------------- jobs
 
 def _db(spark: SparkSession, output: str | None) -> tuple[str, str]:
+    """A new database stored under ``output/db``, and the output folder itself."""
     out = output or scratch_path(spark, "warehouse")
-    return warehouse_database(spark, "rivulet_warehouse_" + out.rsplit("-", 1)[-1][:12],
-                              f"{out}/db"), out
+    name = f"rivulet_warehouse_{uuid.uuid4().hex[:12]}"
+    return warehouse_database(spark, name, f"{out}/db"), out
 
 
 def load_warehouse_tables_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
