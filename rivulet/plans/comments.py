@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet import schemas
 from rivulet.operators.broadcast import broadcast_if_small
+from rivulet.operators.salting import salted_join
 from rivulet.session import scratch_path
 from rivulet.sources import files
 from rivulet.sources.tables import read_table
@@ -76,9 +77,10 @@ def positive_group_means(comments: DataFrame) -> DataFrame:
     return means.where(F.col("mean") > 0)
 
 
-def _relative(comments: DataFrame, means: DataFrame) -> DataFrame:
+def _relative(comments: DataFrame, means: DataFrame, salted: bool) -> DataFrame:
     scored = comments.where(F.col("score").isNotNull()).select("subreddit", "score", "author")
-    joined = scored.join(means, on="subreddit", how="inner")
+    joined = (salted_join(scored, means, ["subreddit"]) if salted
+              else scored.join(means, on="subreddit", how="inner"))
     return joined.select((F.col("score").cast("double") / F.col("mean")).alias("rel_score"),
                          "author")
 
@@ -90,18 +92,22 @@ def _order_relative(df: DataFrame) -> DataFrame:
 
 
 def relative_score(comments: DataFrame) -> DataFrame:
-    """score / group mean for groups with a positive mean, highest first (shuffle join)."""
-    return _order_relative(_relative(comments, positive_group_means(comments)))
+    """score / group mean for groups with a positive mean, highest first.
+
+    The join back to the means is a salted shuffle join, so a group holding a large
+    share of the comments is split over several partitions.
+    """
+    return _order_relative(_relative(comments, positive_group_means(comments), salted=True))
 
 
 def relative_score_broadcast(comments: DataFrame, max_groups: int = 2_000_000) -> DataFrame:
     """As :func:`relative_score`, but the table of means is computed once and broadcast.
 
     The means are materialised and counted first; above ``max_groups`` rows the join
-    falls back to a shuffle so the broadcast can never outgrow executor memory.
+    falls back to a salted shuffle join so the broadcast can never outgrow executor memory.
     """
-    means, _ = broadcast_if_small(positive_group_means(comments), max_groups)
-    return _order_relative(_relative(comments, means))
+    means, broadcast = broadcast_if_small(positive_group_means(comments), max_groups)
+    return _order_relative(_relative(comments, means, salted=not broadcast))
 
 
 def quarantine_reason(comments: DataFrame) -> DataFrame:
