@@ -5,8 +5,10 @@ nodes already known with an anti-join, and writes the new rows to its own folder
 shared storage. Reading that folder back cuts the lineage, so round six costs the same
 to plan as round one and a lost executor never forces earlier rounds to be replayed.
 
-The edge table is stored once, bucketed by source node. Every round joins the frontier
-to it on that key, so only the frontier is shuffled; the edges never move again.
+The edge table is stored once, bucketed by (source node, salt), where the salt is a
+hash of the target node. Every round joins the frontier, replicated once per salt, to it
+on those keys, so only the frontier is shuffled, the edges never move again, and a node
+with a huge number of out-links is spread over ``EDGE_SALTS`` buckets.
 """
 
 from __future__ import annotations
@@ -32,10 +34,11 @@ class SearchResult:
 
 
 WORK_DATABASE = "rivulet_work"
+EDGE_SALTS = 8
 
 
 def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None) -> DataFrame:
-    """Write (src, dst) once as a table bucketed and sorted by ``src``; return that table.
+    """Write (src, dst, salt) once as a table bucketed by (src, salt); return that table.
 
     ``buckets`` defaults to the session's shuffle partitions, so a frontier shuffled for
     the join lines up with the buckets.
@@ -45,12 +48,20 @@ def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None) -> D
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} "
               f"LOCATION '{checkpoint_root(spark)}/{WORK_DATABASE}'")
     name = f"{WORK_DATABASE}.edges_{uuid.uuid4().hex[:12]}"
-    (edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+    salt = F.pmod(F.xxhash64(F.col("dst")), F.lit(EDGE_SALTS)).cast("int").alias("salt")
+    (edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"), salt)
           .write.mode("overwrite").option("path", f"{workdir}/edges")
-          .bucketBy(n, "src").sortBy("src").saveAsTable(name))
+          .bucketBy(n, "src", "salt").sortBy("src", "salt").saveAsTable(name))
     return spark.table(name)
 
 
+def _expand(frontier: DataFrame, stored: DataFrame, carry: list) -> DataFrame:
+    """Join frontier rows (``node`` plus ``carry``) to their out-edges."""
+    salted = frontier.select("*", F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1))).alias("salt"))
+    return salted.join(stored, (salted["node"] == stored["src"]) & (salted["salt"] == stored["salt"])) \
+                 .select(stored["src"], stored["dst"], *[salted[c] for c in carry])
+
+
 def _edges_on_storage(edges: DataFrame, workdir: str, stored: bool) -> DataFrame:
     return edges if stored else store_edges(edges, workdir)
 
@@ -80,8 +91,8 @@ def bfs(edges: DataFrame, source: int, destination: int | None = None, max_hops:
             break
         frontier = read([paths[-1]]).select("node").distinct()
         visited = read(paths).select("node")
-        step = frontier.join(stored, frontier["node"] == stored["src"]) \
-                       .select(F.col("dst").alias("node"), F.col("src").alias("source"))
+        step = _expand(frontier, stored, []).select(F.col("dst").alias("node"),
+                                                     F.col("src").alias("source"))
         new = step.join(visited, "node", "left_anti").select("node", "source",
                                                              F.lit(r).alias("distance"))
         new.write.mode("overwrite").parquet(f"{work}/round-{r}")
@@ -129,7 +140,7 @@ def least_path(edges: DataFrame, source: int, destination: int, max_hops: int =
     for r in range(1, max_hops + 1):
         frontier = read([paths[-1]])
         visited = read(paths).select("node")
-        step = frontier.join(stored, frontier["node"] == stored["src"]).select(
+        step = _expand(frontier, stored, ["path"]).select(
             F.col("dst").alias("node"), F.concat("path", F.array(F.col("dst"))).alias("path"))
         new = step.join(visited, "node", "left_anti").groupBy("node").agg(F.min("path").alias("path"))
         new.write.mode("overwrite").parquet(f"{work}/round-{r}")
