@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rivulet import schemas
 from rivulet.operators.broadcast import broadcast_if_small
 from rivulet.operators.ranking import top_one, top_ties
+from rivulet.operators.salting import salted_join
 from rivulet.session import scratch_path
 from rivulet.sources import files
 from rivulet.sources.tables import read_table
@@ -146,10 +147,10 @@ def write_hourly_files(pagecounts: DataFrame, output: str, rows_per_file: int =
     spark = pagecounts.sparkSession
     sizes = pagecounts.groupBy("hour").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("__files"))
-    sizes, _ = broadcast_if_small(sizes)
+    sizes, small = broadcast_if_small(sizes)
     field = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     line = F.concat_ws(" ", "language", "title", field("views"), field("bytes")).alias("value")
-    rows = pagecounts.join(sizes, "hour")
+    rows = pagecounts.join(sizes, "hour") if small else salted_join(pagecounts, sizes, ["hour"])
     part = F.pmod(F.monotonically_increasing_id(), F.col("__files"))
     staged = f"{output}/_staging"
     (rows.repartition(files.write_parallelism(pagecounts), "hour", part).select("hour", line)

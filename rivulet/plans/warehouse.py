@@ -18,6 +18,7 @@ from rivulet.functions.money import cents, rounded_half, rounded_mean
 from rivulet.functions.tags import ascii_lower, parse_tags, tag
 from rivulet.operators.broadcast import broadcast_if_small
 from rivulet.operators.quantiles import middle_values
+from rivulet.operators.salting import salted_join
 from rivulet.session import scratch_path
 from rivulet.sources.files import write_parallelism
 from rivulet.sources.tables import read_table
@@ -219,9 +220,11 @@ def key_violations(amenities: DataFrame, customers: DataFrame, paymentmethods: D
 
 def flag_metro_customers(customers: DataFrame, prefixes: DataFrame) -> DataFrame:
     """(custid, in_vancouver): 1 when the postal code's first three characters are listed."""
-    listed, _ = broadcast_if_small(prefixes.select("pcprefix").distinct())
-    prefix = F.substring("postalcode", 1, 3)
-    joined = customers.join(listed, prefix == listed["pcprefix"], "left")
+    listed, small = broadcast_if_small(prefixes.select(F.col("pcprefix").alias("__prefix"),
+                                                       F.col("pcprefix")).distinct())
+    keyed = customers.select("custid", F.substring("postalcode", 1, 3).alias("__prefix"))
+    joined = (keyed.join(listed, "__prefix", "left") if small
+              else salted_join(keyed, listed, ["__prefix"], how="left"))
     return joined.select("custid", F.when(F.col("pcprefix").isNotNull(), 1).otherwise(0)
                          .cast("int").alias("in_vancouver"))
 

@@ -76,3 +76,12 @@ def test_salted_join_spreads_a_hot_key(spark):
     parts = (big.select("*", F.pmod(F.monotonically_increasing_id(), F.lit(8)).alias("s"))
                 .where("k = 'hot'").groupBy("s").count().collect())
     assert len(parts) == 8
+
+
+def test_metro_flags_fall_back_to_a_salted_join(spark, monkeypatch):
+    import rivulet.plans.warehouse as wh
+    tables = data_dir("odd")
+    customers, prefixes = wh.read(spark, tables, "customers"), wh.read(spark, tables, "metro_prefixes")
+    wide = sorted(map(tuple, wh.flag_metro_customers(customers, prefixes).collect()))
+    monkeypatch.setattr(wh, "broadcast_if_small", lambda df, *a, **k: (df, False))
+    assert sorted(map(tuple, wh.flag_metro_customers(customers, prefixes).collect())) == wide
