@@ -50,7 +50,7 @@ def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None) -> D
     name = f"{WORK_DATABASE}.edges_{uuid.uuid4().hex[:12]}"
     salt = F.pmod(F.xxhash64(F.col("dst")), F.lit(EDGE_SALTS)).cast("int").alias("salt")
     (edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"), salt)
-          .write.mode("overwrite").option("path", f"{workdir}/edges")
+          .write.option("path", f"{workdir}/edges")
           .bucketBy(n, "src", "salt").sortBy("src", "salt").saveAsTable(name))
     return spark.table(name)
 
@@ -81,7 +81,7 @@ def bfs(edges: DataFrame, source: int, destination: int | None = None, max_hops:
     work = workdir or scratch_path(spark, "bfs")
     stored = _edges_on_storage(edges, work, edges_stored)
     seed = spark.createDataFrame([(source, None, 0)], KNOWN_SCHEMA)
-    seed.write.mode("overwrite").parquet(f"{work}/round-0")
+    seed.write.parquet(f"{work}/round-0")
     paths = [f"{work}/round-0"]
     read = lambda ps: spark.read.schema(KNOWN_SCHEMA).parquet(*ps)
     reached = destination == source
@@ -95,21 +95,21 @@ def bfs(edges: DataFrame, source: int, destination: int | None = None, max_hops:
                                                      F.col("src").alias("source"))
         new = step.join(visited, "node", "left_anti").select("node", "source",
                                                              F.lit(r).alias("distance"))
-        new.write.mode("overwrite").parquet(f"{work}/round-{r}")
+        new.write.parquet(f"{work}/round-{r}")
         added = read([f"{work}/round-{r}"])
         rounds_run = r
         if added.isEmpty():
             break
         paths.append(f"{work}/round-{r}")
         if snapshots:
-            read(paths).write.mode("overwrite").csv(f"{snapshots}/round={r}")
+            read(paths).write.csv(f"{snapshots}/round={r}")
         if destination is not None and not added.where(F.col("node") == destination).isEmpty():
             reached = True
     if snapshots:
         last = len(paths) - 1
         for r in range(max(last, 1), max_hops + 1):
             if r > last or last == 0:
-                read(paths).write.mode("overwrite").csv(f"{snapshots}/round={r}")
+                read(paths).write.csv(f"{snapshots}/round={r}")
     return SearchResult(read(paths), rounds_run, reached)
 
 
@@ -132,7 +132,7 @@ def least_path(edges: DataFrame, source: int, destination: int, max_hops: int =
     stored = _edges_on_storage(edges, work, edges_stored)
     schema = StructType([StructField("node", LongType()),
                          StructField("path", ArrayType(LongType()))])
-    spark.createDataFrame([(source, [source])], schema).write.mode("overwrite").parquet(f"{work}/round-0")
+    spark.createDataFrame([(source, [source])], schema).write.parquet(f"{work}/round-0")
     paths = [f"{work}/round-0"]
     read = lambda ps: spark.read.schema(PATH_SCHEMA).parquet(*ps)
     if source == destination:
@@ -143,7 +143,7 @@ def least_path(edges: DataFrame, source: int, destination: int, max_hops: int =
         step = _expand(frontier, stored, ["path"]).select(
             F.col("dst").alias("node"), F.concat("path", F.array(F.col("dst"))).alias("path"))
         new = step.join(visited, "node", "left_anti").groupBy("node").agg(F.min("path").alias("path"))
-        new.write.mode("overwrite").parquet(f"{work}/round-{r}")
+        new.write.parquet(f"{work}/round-{r}")
         added = read([f"{work}/round-{r}"])
         if added.isEmpty():
             return None

@@ -169,7 +169,7 @@ def validate_comments_job(spark: SparkSession, tables: str, output: str | None =
     out = output or scratch_path(spark, "validate-comments")
     tagged = quarantine_reason(read_comments(spark, tables))
     which = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    tagged.select("*", which.alias("table")).write.mode("overwrite").partitionBy("table").parquet(out)
+    tagged.select("*", which.alias("table")).write.partitionBy("table").parquet(out)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/table=quarantine")
 
 

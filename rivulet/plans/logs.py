@@ -182,7 +182,7 @@ def log_correlation_job(spark: SparkSession, tables: str, output: str | None = N
     """Correlation from the raw lines; written as JSON when ``output`` is given."""
     result = log_correlation(parse_access_log(read_lines(spark, tables)))
     if output:
-        result.write.mode("overwrite").json(output)
+        result.write.json(output)
     return result
 
 

@@ -154,7 +154,7 @@ def write_hourly_files(pagecounts: DataFrame, output: str, rows_per_file: int =
     part = F.pmod(F.monotonically_increasing_id(), F.col("__files"))
     staged = f"{output}/_staging"
     (rows.repartition(files.write_parallelism(pagecounts), "hour", part).select("hour", line)
-         .write.mode("overwrite").option("compression", "gzip")
+         .write.option("compression", "gzip")
          .partitionBy("hour").text(staged))
     _name_files_by_hour(spark, staged, output)
 

@@ -333,7 +333,7 @@ def partitioned_purchases(spark: SparkSession, purchases: DataFrame, location: s
     cols = ["purchid", "custid", "pmid", "amenid", "amount", "pdate"]
     ranged = purchases.select(*cols, F.monotonically_increasing_id().alias("__pos"))
     (ranged.repartitionByRange(write_parallelism(purchases), "pdate", "purchid", "__pos")
-           .drop("__pos").write.mode("overwrite").partitionBy("pdate").csv(location))
+           .drop("__pos").write.partitionBy("pdate").csv(location))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"""CREATE TABLE {table} (purchid STRING, custid STRING, pmid STRING,
                   amenid STRING, amount DECIMAL(7,2), pdate DATE)

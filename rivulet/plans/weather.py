@@ -103,7 +103,7 @@ def weather_etl_job(spark: SparkSession, tables: str, output: str | None = None,
     """Write the cleaned readings as gzip JSON lines, replacing the output folder."""
     out = output or scratch_path(spark, "weather-etl")
     files.write_json(weather_etl(read_observations(spark, tables), prefix, observation), out,
-                     compression="gzip")
+                     compression="gzip", mode="overwrite")
     return files.read_json(spark, out, ETL_SCHEMA)
 
 

@@ -1,7 +1,7 @@
 """File readers and writers: text lines, JSON lines, CSV and space-delimited text.
 
-All readers take an explicit schema. Writers replace their target folder unless told to
-append; compression is chosen per call.
+All readers take an explicit schema. Writers refuse to touch an existing target unless
+given ``mode="overwrite"`` (replace) or ``mode="append"``; compression is chosen per call.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def read_delimited_with_file_name(spark: SparkSession, path: str, ddl: str,
 
 
 def write_lines(lines: DataFrame, path: str, compression: str | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Write a one-column string DataFrame as text lines."""
     writer = lines.write.mode(mode)
     if compression:
@@ -64,7 +64,7 @@ def write_lines(lines: DataFrame, path: str, compression: str | None = None,
 
 
 def write_json(df: DataFrame, path: str, compression: str | None = None,
-               mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+               mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Write JSON lines, one object per row."""
     writer = df.write.mode(mode)
     if compression:
@@ -74,7 +74,7 @@ def write_json(df: DataFrame, path: str, compression: str | None = None,
     writer.json(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite",
+def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists",
               partition_by: Sequence[str] = ()) -> None:
     """Write CSV, headerless by default."""
     writer = df.write.mode(mode).option("header", str(header).lower())
