@@ -142,7 +142,8 @@ def write_hourly_files(pagecounts: DataFrame, output: str, rows_per_file: int =
     Files are named ``pagecounts-<hour>.gz``. An hour with more than ``rows_per_file``
     rows is split into several files (``pagecounts-<hour>-<k>.gz``) written by parallel
     tasks, so one busy hour never lands in a single task. The per-hour row counts are a
-    small aggregate (one row per hour) and are broadcast after a size check.
+    small aggregate (one row per hour), broadcast after a size check, or joined with a
+    salted join when there are too many hours to broadcast.
     """
     spark = pagecounts.sparkSession
     sizes = pagecounts.groupBy("hour").agg(
