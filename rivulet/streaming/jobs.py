@@ -1,4 +1,8 @@
-"""Streaming forms of the batch jobs; each final result equals its batch counterpart."""
+"""Streaming forms of the batch jobs; each final result equals its batch counterpart.
+
+Every job reads its table as a file stream; ``max_files`` caps the files per micro-batch
+(all available files by default).
+"""
 
 from __future__ import annotations
 
@@ -13,56 +17,63 @@ from rivulet.sources.tables import stream_table
 from rivulet.streaming.common import append_files, complete_to_table, scratch
 
 
-def stream_word_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_word_count(spark: SparkSession, tables: str, output: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Word counts kept in checkpointed state while documents arrive."""
     out = output or scratch(spark, "stream-word-count")
-    docs = stream_table(spark, tables, "documents").select("text")
+    docs = stream_table(spark, tables, "documents", max_files).select("text")
     return complete_to_table(word_counts(docs), f"{out}/counts", f"{out}/_checkpoint")
 
 
-def stream_group_average(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_group_average(spark: SparkSession, tables: str, output: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Per-group mean scores kept up to date as comments arrive."""
     out = output or scratch(spark, "stream-group-average")
-    stream = stream_table(spark, tables, "comments")
+    stream = stream_table(spark, tables, "comments", max_files)
     return complete_to_table(comments.group_average(stream), f"{out}/means", f"{out}/_checkpoint")
 
 
-def stream_split_by_score(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_split_by_score(spark: SparkSession, tables: str, output: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Bucketed comments appended as JSON to one folder per bucket; returns what was written."""
     out = output or scratch(spark, "stream-split-by-score")
-    rows = comments.split_by_score(stream_table(spark, tables, "comments"))
+    rows = comments.split_by_score(stream_table(spark, tables, "comments", max_files))
     append_files(rows, "json", f"{out}/buckets", f"{out}/_checkpoint", partition_by=["bucket"])
     back = spark.read.schema(comments.BUCKETED_SCHEMA).json(f"{out}/buckets")
     return back.select("subreddit", "score", "author", "bucket")
 
 
-def stream_weather_etl(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_weather_etl(spark: SparkSession, tables: str, output: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Cleaned readings appended as gzip JSON files as observations arrive."""
     out = output or scratch(spark, "stream-weather-etl")
-    rows = weather.weather_etl(stream_table(spark, tables, "observations"))
+    rows = weather.weather_etl(stream_table(spark, tables, "observations", max_files))
     append_files(rows, "json", f"{out}/readings", f"{out}/_checkpoint",
                  options={"compression": "gzip"})
     return spark.read.schema(weather.ETL_SCHEMA).json(f"{out}/readings")
 
 
-def stream_load_logs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_load_logs(spark: SparkSession, tables: str, output: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Parse arriving lines, give ids, append to the stored log table (exactly once)."""
     out = output or scratch(spark, "stream-load-logs")
-    rows = logs.with_ids(logs.parse_access_log(stream_table(spark, tables, "access_lines")))
+    rows = logs.with_ids(logs.parse_access_log(stream_table(spark, tables, "access_lines", max_files)))
     append_files(rows, "parquet", f"{out}/stored", f"{out}/_checkpoint")
     return spark.read.schema(schemas.STORED_LOG).parquet(f"{out}/stored")
 
 
-def stream_total_bytes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_total_bytes(spark: SparkSession, tables: str, output: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Running sum of bytes over all parsed lines."""
     out = output or scratch(spark, "stream-total-bytes")
-    parsed = logs.parse_access_log(stream_table(spark, tables, "access_lines"))
+    parsed = logs.parse_access_log(stream_table(spark, tables, "access_lines", max_files))
     total = parsed.agg(F.sum("bytes").alias("total_bytes"))
     table = complete_to_table(total, f"{out}/total", f"{out}/_checkpoint")
     return table.select(F.coalesce("total_bytes", F.lit(0)).cast("bigint").alias("total_bytes"))
 
 
-def stream_log_correlation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_log_correlation(spark: SparkSession, tables: str, output: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Per-host totals in checkpointed state; after each batch the correlation is recomputed.
 
     Spark cannot chain two streaming aggregations, so the stream keeps the per-host
@@ -70,7 +81,7 @@ def stream_log_correlation(spark: SparkSession, tables: str, output: str | None
     correlation, whose one-row result replaces the previous one.
     """
     out = output or scratch(spark, "stream-log-correlation")
-    parsed = logs.parse_access_log(stream_table(spark, tables, "access_lines"))
+    parsed = logs.parse_access_log(stream_table(spark, tables, "access_lines", max_files))
     per_host = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("x"), F.sum("bytes").alias("y"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -82,9 +93,10 @@ def stream_log_correlation(spark: SparkSession, tables: str, output: str | None
     return spark.read.schema("n BIGINT, r DOUBLE, r2 DOUBLE").parquet(f"{out}/result")
 
 
-def stream_hourly_max_views(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_hourly_max_views(spark: SparkSession, tables: str, output: str | None = None,
+        max_files: int | None = None) -> DataFrame:
     """Hourly maxima over arriving page views. There is no watermark, so a late row still
     updates its hour; the state holds one row per hour."""
     out = output or scratch(spark, "stream-hourly-max")
-    stream = stream_table(spark, tables, "pagecounts")
+    stream = stream_table(spark, tables, "pagecounts", max_files)
     return complete_to_table(pageviews.hourly_max_views(stream), f"{out}/maxima", f"{out}/_checkpoint")

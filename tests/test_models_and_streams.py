@@ -135,3 +135,15 @@ def test_forecasts_grid_and_place_only_model(spark, tmp_path):
                    F.min("R"), F.max("B")).collect()[0]
     assert got[0] == got[1] == 65536 and got[2] >= 5 and got[3] >= 0 and got[4] <= 255
     assert {r.word for r in grid.select("word").distinct().collect()} <= words
+
+
+def test_stream_jobs_over_many_small_batches(spark, tmp_path):
+    from rivulet.plans import comments
+    from rivulet.sources.tables import read_table
+    from rivulet.streaming import jobs as streams
+    tables = data_dir("odd")
+    read_table(spark, tables, "comments").repartition(4).write.parquet(str(tmp_path / "t" / "comments.parquet"))
+    streamed = streams.stream_group_average(spark, str(tmp_path / "t"), str(tmp_path / "out"), max_files=1)
+    batch = comments.group_average(read_table(spark, tables, "comments"))
+    key = lambda r: (r[0] or "", r[1] if r[1] is not None else float("nan"))
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
