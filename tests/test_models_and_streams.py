@@ -145,5 +145,4 @@ def test_stream_jobs_over_many_small_batches(spark, tmp_path):
     read_table(spark, tables, "comments").repartition(4).write.parquet(str(tmp_path / "t" / "comments.parquet"))
     streamed = streams.stream_group_average(spark, str(tmp_path / "t"), str(tmp_path / "out"), max_files=1)
     batch = comments.group_average(read_table(spark, tables, "comments"))
-    key = lambda r: (r[0] or "", r[1] if r[1] is not None else float("nan"))
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
