@@ -2,10 +2,9 @@
 
 A pair of neighbouring bytes that occurs inside no token of the vocabulary can never be
 merged over, so the text may be cut there for certain. Each word of the tokenizer's split
-pattern is cut at all such pairs, the short fragments are encoded on their own with the
-tokenizer's merge rules, and the ids are put together again. Fragments repeat far more often
-than words, so nearly all of them come from a small cache, and the result equals the
-encoding of the whole text.
+pattern is cut at all such pairs, the fragments are encoded on their own with the tokenizer's
+merge rules, and the ids are put together again. The result equals the encoding of the whole
+text. Fragments and words repeat, so most of them come from bounded caches.
 """
 
 from __future__ import annotations
@@ -26,6 +25,10 @@ from rivulet.llm.texts import map_rows, read_documents, spread_scan, whole_text
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: The same split for texts of common characters only, for which ``re`` has the same classes.
 COMMON_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+#: A space between two spaces: there, the words of the pattern depend on more than their own text.
+SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
+#: A lone surrogate, which no text holds.
+NO_SPACE = "\ud800"
 UNCOMMON = re.compile("[^\t-\r -~¡-±´-¸º»¿-ɏ‐-‧]")
 
 
@@ -39,10 +42,10 @@ def byte_letters() -> dict[int, str]:
 class ForcedBoundaryEncoder:
     """Encodes texts as the tokenizer in ``path`` does without added special tokens.
 
-    ``cached_words`` bounds the two caches, and with them the memory of a task.
+    ``cached`` bounds the two caches, and with them the memory of a task.
     """
 
-    def __init__(self, path: str, cached_words: int = 500_000):
+    def __init__(self, path: str, cached: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         letters = byte_letters()
@@ -64,19 +67,23 @@ class ForcedBoundaryEncoder:
         for token in self.token_bytes[list(vocabulary.values())]:
             for a, b in zip(token, token[1:]):
                 self.joined[a, b] = True
-        self.limit = cached_words
-        self.by_word: dict[str, bytes] = {}
+        self.limit = cached
+        #: Ids by what stands between two spaces. The ids are those of a space and the piece;
+        #: a piece with no space before it is kept with NO_SPACE after it.
+        self.by_piece: dict[str, bytes] = {NO_SPACE: b""}
         self.by_fragment: dict[str, bytes] = {}
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """The forced boundaries of ``data``: positions whose byte no token joins to the last."""
         return np.flatnonzero(~self.joined[data[:-1], data[1:]]) + 1
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words fragment by fragment and keep their ids."""
-        coded = [w.encode() for w in words]
-        data = b"".join(coded)
-        ends = np.cumsum([len(w) for w in coded])
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces fragment by fragment and keep their ids."""
+        whole = [p[:-1] if p[-1:] == NO_SPACE else " " + p for p in pieces]
+        split = (WORDS if UNCOMMON.search("".join(whole)) else COMMON_WORDS).findall
+        words = [split(p) for p in whole]
+        coded = [w.encode() for ws in words for w in ws]
+        data, ends = b"".join(coded), np.cumsum([len(w) for w in coded])
         cuts = np.union1d(self.cuts(np.frombuffer(data, np.uint8)), ends)
         letters = data.decode("latin-1").translate(self.to_letters)
         at = cuts.tolist()
@@ -87,24 +94,33 @@ class ForcedBoundaryEncoder:
         for fragment in set(fragments).difference(known):
             known[fragment] = np.array([t.id for t in tokenize(fragment)], np.uint32).tobytes()
         last = 0
-        for word, end in zip(words, (np.searchsorted(cuts, ends) + 1).tolist()):
-            self.by_word[word] = b"".join(map(known.__getitem__, fragments[last:end]))
+        piece_ends = ends[np.cumsum([len(ws) for ws in words]) - 1]
+        for piece, end in zip(pieces, (np.searchsorted(cuts, piece_ends) + 1).tolist()):
+            self.by_piece[piece] = b"".join(map(known.__getitem__, fragments[last:end]))
             last = end
 
+    def _pieces(self, text: str) -> list[str]:
+        """Cut a text at its spaces, which no word of the pattern crosses."""
+        if SPACE_RUN.search(text):
+            return [w[1:] if w[0] == " " else w + NO_SPACE for w in WORDS.findall(text)]
+        pieces = text.split(" ")
+        pieces[0] += NO_SPACE
+        return pieces
+
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text."""
         parts = [self.special_at.split(t) if self.special_at and self.special_at.search(t) else [t]
                  for t in texts]
-        words = [[[p] if p in self.special else
-                  (WORDS if UNCOMMON.search(p) else COMMON_WORDS).findall(p) for p in ps] for ps in parts]
-        if len(self.by_word) >= self.limit:
-            self.by_word.clear()
-        self.by_word.update(self.special)
-        fresh = {w for ps in words for p in ps for w in p}.difference(self.by_word)
+        pieces = [[p if p in self.special else self._pieces(p) for p in ps] for ps in parts]
+        if len(self.by_piece) >= self.limit:
+            self.by_piece.clear()
+            self.by_piece[NO_SPACE] = b""
+        fresh = {x for ps in pieces for p in ps if isinstance(p, list) for x in p}.difference(self.by_piece)
         if fresh:
             self._learn(list(fresh))
-        ids = self.by_word.__getitem__
-        return [np.frombuffer(b"".join(b"".join(map(ids, p)) for p in ps), np.uint32) for ps in words]
+        ids = self.by_piece.__getitem__
+        return [np.frombuffer(b"".join(self.special[p] if isinstance(p, str) else b"".join(map(ids, p))
+                                       for p in ps), np.uint32) for ps in pieces]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one whole text."""

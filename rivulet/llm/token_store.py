@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.bpe import byte_bpe_path, shared_encoder
 from rivulet.llm.texts import map_rows, read_documents, whole_text
+from rivulet.operators.broadcast import broadcast_if_small
 from rivulet.session import scratch_path
 from rivulet.sources.files import write_parallelism
 
@@ -194,6 +195,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         return work
 
     ddl = "part int, shard int, doc_id long, offset long, n_tokens long, ids array<int>"
+    starts, _ = broadcast_if_small(starts)
     return (map_rows(shards, make, ddl, rows_at_once=1).join(starts, ["part", "shard"])
             .select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids"))
 
