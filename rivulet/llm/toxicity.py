@@ -200,6 +200,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "text") ->
             .withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("features"))
 
 
+def without_toxic_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text scores 0.5 or more; the others stay as they are."""
+    carried = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    return score_toxicity(carried, labels).where("predicted = 0").select("row.*")
+
+
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The toxicity score of every document."""
     docs = spread_scan(read_documents(spark, tables).select("doc_id", "text"))
