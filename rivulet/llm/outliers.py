@@ -193,7 +193,8 @@ def judge_quality(docs: DataFrame, column: str = "text", least_words: int = 20,
     documents in a language share one estimate for it. Null texts, languages and sources count
     as empty strings; columns of ``docs`` named like a result are replaced.
     """
-    mine = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
+    mine = """n_words word_chars n_symbols n_marks n_capitals n_lines n_dup_lines n_repeat_words n_echoes base_failed
+    kept distance limit group count x""".split()
     plain = docs.drop(*[c for c in docs.columns if c.lower() in mine])
     rows = (text_statistics(plain, column).drop(column)
             .withColumn("base_failed", (F.col("n_words") < least_words)

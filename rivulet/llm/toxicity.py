@@ -73,6 +73,21 @@ def sequence_counts(rows: DataFrame) -> DataFrame:
             .groupBy("toxic", "chars").agg(F.sum("n").alias("n")))
 
 
+class WordEvidence(dict):
+    """The ratios of a word's characters in sum, kept for words already seen."""
+
+    def __init__(self, models: KneserNey):
+        super().__init__()
+        self.models = models
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= 500_000:
+            self.clear()
+        text, ratio = f"^{word}$", self.models.__getitem__
+        self[word] = found = sum([ratio(text[max(0, end - ORDER):end]) for end in range(2, len(text) + 1)])
+        return found
+
+
 class KneserNey(dict):
     """Class-conditional character models with shared lowest-order counts.
 
@@ -95,7 +110,7 @@ class KneserNey(dict):
                     self.shared[chars] += n
             self.after[toxic] = after
         self.total = sum(self.shared.values())
-        self.words: dict[str, float] = {}
+        self.evidence = WordEvidence(self)
 
     def __reduce__(self):
         return KneserNey, (self.counts,)
@@ -117,23 +132,12 @@ class KneserNey(dict):
         self[chars] = ratio = math.log(self.probability(1, chars) / self.probability(0, chars))
         return ratio
 
-    def evidence(self, word: str) -> float:
-        """The ratios of a word's characters in sum."""
-        found = self.words.get(word)
-        if found is None:
-            text = f"^{word}$"
-            found = sum(self[text[max(0, end - ORDER):end]] for end in range(2, len(text) + 1))
-            if len(self.words) >= 300_000:
-                self.words.clear()
-            self.words[word] = found
-        return found
-
     def features(self, text: str) -> list[float]:
         """Mean evidence over all words, and over the most telling ones."""
         words = words_in(text)
         if not words:
             return [0.0] * (1 + len(PEAKS))
-        each = np.fromiter(map(self.evidence, words), float, len(words))
+        each = np.fromiter(map(self.evidence.__getitem__, words), float, len(words))
         top = np.sort(np.partition(each, -PEAKS[-1])[-PEAKS[-1]:] if len(each) > PEAKS[-1] else each)[::-1]
         return [float(each.mean()), *(float(top[:k].sum() / k) for k in PEAKS)]
 
