@@ -12,8 +12,12 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 def parse_tags(text: Column) -> Column:
-    """JSON object text as a string map; NULL for NULL text and for anything but an object."""
-    return F.from_json(text, TAG_MAP)
+    """JSON object text as a string map; NULL for NULL text and for anything but one object.
+
+    The text is read as the only element of an array, which leaves no room for text after it.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{TAG_MAP}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, listed[0])
 
 
 def tag(tags: Column, key: str) -> Column:

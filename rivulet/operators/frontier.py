@@ -40,17 +40,19 @@ EDGE_SALTS = 8
 def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None) -> DataFrame:
     """Write (src, dst, salt) once as a table bucketed by (src, salt); return that table.
 
-    ``buckets`` defaults to the session's shuffle partitions, so a frontier shuffled for
-    the join lines up with the buckets.
+    ``buckets`` defaults to the session's shuffle partitions, within Spark's limit for buckets,
+    so a frontier shuffled for the join lines up with them. Rows are dealt out by bucket first,
+    so each bucket is one file.
     """
     spark = edges.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")),
+            int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} "
               f"LOCATION '{checkpoint_root(spark)}/{WORK_DATABASE}'")
     name = f"{WORK_DATABASE}.edges_{uuid.uuid4().hex[:12]}"
     salt = F.pmod(F.xxhash64(F.col("dst")), F.lit(EDGE_SALTS)).cast("int").alias("salt")
     (edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"), salt)
-          .write.option("path", f"{workdir}/edges")
+          .repartition(n, "src", "salt").write.option("path", f"{workdir}/edges")
           .bucketBy(n, "src", "salt").sortBy("src", "salt").saveAsTable(name))
     return spark.table(name)
 

@@ -170,7 +170,13 @@ def validate_comments_job(spark: SparkSession, tables: str, output: str | None =
     tagged = quarantine_reason(read_comments(spark, tables))
     which = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     tagged.select("*", which.alias("table")).write.partitionBy("table").parquet(out)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/table=quarantine")
+    return _read_side(spark, out, QUARANTINE_SCHEMA, "quarantine")
+
+
+def _read_side(spark: SparkSession, output: str, ddl: str, table: str) -> DataFrame:
+    """One side of a validated load, also when it has no rows and so no folder of its own."""
+    both = spark.read.schema(f"{ddl}, table STRING").parquet(output)
+    return both.where(F.col("table") == table).drop("table")
 
 
 def dedupe_comments_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -180,4 +186,4 @@ def dedupe_comments_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_clean_comments(spark: SparkSession, output: str) -> DataFrame:
     """The clean table written by :func:`validate_comments_job` to ``output``."""
-    return spark.read.schema(schemas.COMMENTS).parquet(f"{output}/table=clean")
+    return _read_side(spark, output, schemas.COMMENTS, "clean")

@@ -17,7 +17,7 @@ from rivulet.functions.logs import log_matches, log_tokens, wall_clock
 from rivulet.operators.moments import pearson
 from rivulet.session import scratch_path
 from rivulet.sources.keyed import append_keyed, read_keyed
-from rivulet.sources.tables import read_table, stream_parquet
+from rivulet.sources.tables import read_table, spread, stream_parquet
 
 STORED_KEYS = ["host", "id"]
 
@@ -106,15 +106,15 @@ def logs_for_host(lines: DataFrame, host: str, col: str = "line") -> DataFrame:
     return parse_access_log(candidates, col).where(F.col("host") == host)
 
 
-def load_logs(lines: DataFrame, target: str | None, files: int = 8, fmt: str = "parquet",
+def load_logs(lines: DataFrame, target: str | None, files: int | None = None, fmt: str = "parquet",
               options: Mapping[str, str] | None = None) -> None:
-    """Parse, spread evenly over ``files`` partitions, give ids, append to the keyed table.
+    """Parse, give ids, append to the keyed table: one file per split of the input, or ``files``.
 
-    Ids are drawn after the even redistribution, in the writing stage, so a retried task
+    Ids are drawn after any redistribution, in the writing stage, so a retried task
     simply writes a fresh attempt that the commit protocol keeps or discards whole.
     """
-    spread = parse_access_log(lines).repartition(files)
-    append_keyed(with_ids(spread), target, STORED_KEYS, fmt=fmt, options=options)
+    parsed = spread(parse_access_log(lines), files)
+    append_keyed(with_ids(parsed), target, STORED_KEYS, fmt=fmt, options=options)
 
 
 def read_stored_logs(spark: SparkSession, target: str | None, fmt: str = "parquet",
@@ -171,7 +171,7 @@ def parse_access_log_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_logs_job(spark: SparkSession, tables: str, output: str | None = None,
-                  files: int = 8) -> DataFrame:
+                  files: int | None = None) -> DataFrame:
     """Load every line once into an empty keyed table and read the table back."""
     out = output or scratch_path(spark, "stored-logs")
     load_logs(read_lines(spark, tables), out, files=files)

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import schemas
-from rivulet.operators.broadcast import broadcast_if_small
 from rivulet.operators.ranking import top_one, top_ties
-from rivulet.operators.salting import salted_join
 from rivulet.session import scratch_path
 from rivulet.sources import files
 from rivulet.sources.tables import read_table
@@ -136,25 +134,25 @@ def hourly_top_pages_broadcast_job(spark: SparkSession, tables: str,
 
 # ---------------------------------------------------------------- hourly files
 
-def write_hourly_files(pagecounts: DataFrame, output: str, rows_per_file: int = 20_000_000) -> None:
-    """Write rows as 'language title views bytes' lines, gzip, one file per hour.
+#: What stands in the files for a space in a title, an empty title and a missing one.
+TITLE_SPACE, TITLE_EMPTY, TITLE_NULL = "\x1f", "\x1e", "\x1d"
 
-    Files are named ``pagecounts-<hour>.gz``. An hour with more than ``rows_per_file``
-    rows is split into several files (``pagecounts-<hour>-<k>.gz``) written by parallel
-    tasks, so one busy hour never lands in a single task. The per-hour row counts are a
-    small aggregate (one row per hour), broadcast after a size check, or joined with a
-    salted join when there are too many hours to broadcast.
+
+def write_hourly_files(pagecounts: DataFrame, output: str, files_per_hour: int = 1) -> None:
+    """Write rows as 'language title views bytes' lines, gzip, ``files_per_hour`` for every hour.
+
+    Files are named ``pagecounts-<hour>.gz``, further ones ``pagecounts-<hour>-<k>.gz``. Raise
+    ``files_per_hour`` where one task is too slow for an hour. Separator characters stand for
+    spaces and for empty titles, so every title survives the space-delimited layout.
     """
     spark = pagecounts.sparkSession
-    sizes = pagecounts.groupBy("hour").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("__files"))
-    sizes, small = broadcast_if_small(sizes)
     field = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    line = F.concat_ws(" ", "language", "title", field("views"), field("bytes")).alias("value")
-    rows = pagecounts.join(sizes, "hour") if small else salted_join(pagecounts, sizes, ["hour"])
-    part = F.pmod(F.monotonically_increasing_id(), F.col("__files"))
+    title = F.when(F.col("title").isNull(), TITLE_NULL).when(F.col("title") == "", TITLE_EMPTY) \
+        .otherwise(F.translate("title", " ", TITLE_SPACE))
+    line = F.concat_ws(" ", "language", title, field("views"), field("bytes")).alias("value")
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_hour))
     staged = f"{output}/_staging"
-    (rows.repartition(files.write_parallelism(pagecounts), "hour", part).select("hour", line)
+    (pagecounts.repartition(files.write_parallelism(pagecounts), "hour", part).select("hour", line)
          .write.option("compression", "gzip")
          .partitionBy("hour").text(staged))
     _name_files_by_hour(spark, staged, output)
@@ -173,11 +171,13 @@ def _name_files_by_hour(spark: SparkSession, staged: str, output: str) -> None:
         if not folder.isDirectory() or not name.startswith("hour="):
             continue
         hour = name[len("hour="):]
-        parts = sorted(f.getPath() for f in fs.listStatus(folder.getPath())
-                       if f.getPath().getName().startswith("part-"))
+        parts = sorted((f.getPath() for f in fs.listStatus(folder.getPath())
+                        if f.getPath().getName().startswith("part-")), key=lambda p: p.getName())
         for k, src in enumerate(parts):
             suffix = "" if k == 0 else f"-{k}"
-            fs.rename(src, Path(f"{output}/pagecounts-{hour}{suffix}.gz"))
+            target = f"{output}/pagecounts-{hour}{suffix}.gz"
+            if not fs.rename(src, Path(target)):
+                raise OSError(f"{src} can't be moved to {target}; the written files stay in {staged}")
     fs.delete(root, True)
 
 
@@ -186,7 +186,8 @@ def read_hourly_files(spark: SparkSession, path: str) -> DataFrame:
     df = files.read_delimited_with_file_name(spark, f"{path}/pagecounts-*",
                                              schemas.PAGEVIEW_FILE_FIELDS, sep=" ")
     hour = F.regexp_extract("file_name", FILE_NAME_HOUR, 1)
-    return df.select(hour.alias("hour"), "language", "title", "views", "bytes")
+    title = F.when(F.col("title") == TITLE_EMPTY, "").when(F.col("title") != TITLE_NULL, F.translate("title", TITLE_SPACE, " "))
+    return df.select(hour.alias("hour"), "language", title.alias("title"), "views", "bytes")
 
 
 def pageviews_from_files_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

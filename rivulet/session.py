@@ -44,7 +44,7 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 
 def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
-                 max_partitions: int = 200_000) -> dict[str, str]:
+                 max_partitions: int = 100_000) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on a large cluster.
 
     Shuffles start with about one partition per ``target_partition_bytes`` of input and

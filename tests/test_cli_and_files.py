@@ -43,5 +43,5 @@ def test_cluster_settings_grow_with_the_input():
     small, mid, huge = cluster_conf(1 << 30), cluster_conf(1 << 40), cluster_conf(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert mid["spark.sql.shuffle.partitions"] == str((1 << 40) // (256 << 20))
-    assert huge["spark.sql.shuffle.partitions"] == "200000"
+    assert huge["spark.sql.shuffle.partitions"] == "100000"  # the most buckets a table may have
     assert huge["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
