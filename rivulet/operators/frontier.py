@@ -14,6 +14,8 @@ with a huge number of out-links is spread over ``EDGE_SALTS`` buckets.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,7 @@ WORK_DATABASE = "rivulet_work"
 EDGE_SALTS = 8
 
 
-def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None) -> DataFrame:
+def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None, name: str | None = None) -> DataFrame:
     """Write (src, dst, salt) once as a table bucketed by (src, salt); return that table.
 
     ``buckets`` defaults to the session's shuffle partitions, within Spark's limit for buckets,
@@ -49,7 +51,7 @@ def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None) -> D
             int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} "
               f"LOCATION '{checkpoint_root(spark)}/{WORK_DATABASE}'")
-    name = f"{WORK_DATABASE}.edges_{uuid.uuid4().hex[:12]}"
+    name = name or f"{WORK_DATABASE}.edges_{uuid.uuid4().hex[:12]}"
     salt = F.pmod(F.xxhash64(F.col("dst")), F.lit(EDGE_SALTS)).cast("int").alias("salt")
     (edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"), salt)
           .repartition(n, "src", "salt").write.option("path", f"{workdir}/edges")
@@ -64,8 +66,14 @@ def _expand(frontier: DataFrame, stored: DataFrame, carry: list) -> DataFrame:
                  .select(stored["src"], stored["dst"], *[salted[c] for c in carry])
 
 
-def _edges_on_storage(edges: DataFrame, workdir: str, stored: bool) -> DataFrame:
-    return edges if stored else store_edges(edges, workdir)
+@contextmanager
+def stored_edges(edges: DataFrame, workdir: str) -> Iterator[DataFrame]:
+    """The table of :func:`store_edges`, taken out of the catalog again after use."""
+    name = f"{WORK_DATABASE}.edges_{uuid.uuid4().hex[:12]}"
+    try:
+        yield store_edges(edges, workdir, name=name)
+    finally:
+        edges.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def bfs(edges: DataFrame, source: int, destination: int | None = None, max_hops: int = 6,
@@ -81,7 +89,9 @@ def bfs(edges: DataFrame, source: int, destination: int | None = None, max_hops:
     """
     spark: SparkSession = edges.sparkSession
     work = workdir or scratch_path(spark, "bfs")
-    stored = _edges_on_storage(edges, work, edges_stored)
+    if not edges_stored:
+        with stored_edges(edges, work) as stored:
+            return bfs(stored, source, destination, max_hops, work, snapshots, edges_stored=True)
     seed = spark.createDataFrame([(source, None, 0)], KNOWN_SCHEMA)
     seed.write.parquet(f"{work}/round-0")
     paths = [f"{work}/round-0"]
@@ -93,7 +103,7 @@ def bfs(edges: DataFrame, source: int, destination: int | None = None, max_hops:
             break
         frontier = read([paths[-1]]).select("node").distinct()
         visited = read(paths).select("node")
-        step = _expand(frontier, stored, []).select(F.col("dst").alias("node"),
+        step = _expand(frontier, edges, []).select(F.col("dst").alias("node"),
                                                      F.col("src").alias("source"))
         new = step.join(visited, "node", "left_anti").select("node", "source",
                                                              F.lit(r).alias("distance"))
@@ -131,7 +141,9 @@ def least_path(edges: DataFrame, source: int, destination: int, max_hops: int =
     """
     spark: SparkSession = edges.sparkSession
     work = workdir or scratch_path(spark, "least-path")
-    stored = _edges_on_storage(edges, work, edges_stored)
+    if not edges_stored:
+        with stored_edges(edges, work) as stored:
+            return least_path(stored, source, destination, max_hops, work, edges_stored=True)
     schema = StructType([StructField("node", LongType()),
                          StructField("path", ArrayType(LongType()))])
     spark.createDataFrame([(source, [source])], schema).write.parquet(f"{work}/round-0")
@@ -142,7 +154,7 @@ def least_path(edges: DataFrame, source: int, destination: int, max_hops: int =
     for r in range(1, max_hops + 1):
         frontier = read([paths[-1]])
         visited = read(paths).select("node")
-        step = _expand(frontier, stored, ["path"]).select(
+        step = _expand(frontier, edges, ["path"]).select(
             F.col("dst").alias("node"), F.concat("path", F.array(F.col("dst"))).alias("path"))
         new = step.join(visited, "node", "left_anti").groupBy("node").agg(F.min("path").alias("path"))
         new.write.parquet(f"{work}/round-{r}")

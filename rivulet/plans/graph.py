@@ -129,13 +129,14 @@ def reachable_within_hops_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shortest_path_job(spark: SparkSession, tables: str, output: str | None = None,
-                      destination: int = 0) -> DataFrame:
-    """Least shortest path from the most-linked node to ``destination``, one id per line."""
+                      destination: int = 0, source: int | None = None) -> DataFrame:
+    """Least shortest path to ``destination``, one id per line; from the most-linked node if no
+    ``source`` is given."""
     out = output or scratch_path(spark, "shortest-path")
-    edges = frontier.store_edges(parse_adjacency(read_links(spark, tables)), f"{out}/_work")
-    source = most_linked_node(edges)
-    if source is None:
-        return spark.createDataFrame([], "step INT, node BIGINT")
-    path = shortest_path(edges, source, destination, workdir=f"{out}/_work", edges_stored=True)
+    with frontier.stored_edges(parse_adjacency(read_links(spark, tables)), f"{out}/_work") as edges:
+        source = most_linked_node(edges) if source is None else source
+        if source is None:
+            return spark.createDataFrame([], "step INT, node BIGINT")
+        path = shortest_path(edges, source, destination, workdir=f"{out}/_work", edges_stored=True)
     files.write_lines(path.orderBy("step").select(F.col("node").cast("string")), f"{out}/path")
     return path

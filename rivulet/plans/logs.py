@@ -6,7 +6,6 @@ loaded line. Lines that do not match the expected layout are dropped at parse ti
 
 from __future__ import annotations
 
-import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from rivulet import schemas
 from rivulet.functions.logs import log_matches, log_tokens, wall_clock
 from rivulet.operators.moments import pearson
 from rivulet.session import scratch_path
-from rivulet.sources.keyed import append_keyed, read_keyed
+from rivulet.sources.keyed import append_keyed, append_stream_keyed, read_keyed
 from rivulet.sources.tables import read_table, spread, stream_parquet
 
 STORED_KEYS = ["host", "id"]
@@ -133,35 +132,16 @@ def stored_rows_for_host(spark: SparkSession, target: str, host: str) -> DataFra
 
 
 def load_logs_resumable(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        files_per_batch: int = 1, stop_after_batches: int | None = None,
-                        poll_seconds: float = 0.2) -> None:
+                        files_per_batch: int = 1, stop_after_batches: int | None = None) -> None:
     """Load a folder of line files so that a stopped load, started again, stores each line once.
 
     The load runs as a stream over the source files. Progress (which files are done) is
-    kept in the checkpoint folder and every batch is committed atomically by the file
-    sink's log, so a restart skips finished files and redoes at most the batch that was
-    cut off, whose partial files are never part of the table. ``stop_after_batches``
-    stops the load once that many batches have finished.
+    kept in the checkpoint folder, so a restart skips finished files and repeats at most the
+    batch that was cut off. Other loads may add to the same table.
+    ``stop_after_batches`` stops the load once that many batches have finished.
     """
     stream = stream_parquet(spark, source, schemas.ACCESS_LINES, files_per_batch)
-    query = (with_ids(parse_access_log(stream)).writeStream.format("parquet")
-             .option("path", target).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    if stop_after_batches is None:
-        query.awaitTermination()
-        return
-    while query.isActive:
-        done = {p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0}
-        if len(done) >= stop_after_batches:
-            query.stop()
-            break
-        time.sleep(poll_seconds)
-    query.awaitTermination()
-
-
-def read_loaded_logs(spark: SparkSession, target: str) -> DataFrame:
-    """The table written by :func:`load_logs_resumable` (only committed batches)."""
-    return spark.read.schema(schemas.STORED_LOG).parquet(target)
+    append_stream_keyed(with_ids(parse_access_log(stream)), target, STORED_KEYS, checkpoint, stop_after_batches)
 
 
 # ---------------------------------------------------------------- jobs

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import schemas
+from rivulet.operators.broadcast import materialize
 from rivulet.operators.ranking import top_one, top_ties
 from rivulet.session import scratch_path
 from rivulet.sources import files
@@ -111,7 +112,7 @@ def hourly_max_views_job(spark: SparkSession, tables: str, output: str | None =
 def hourly_top_page_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Hourly leaders written as '(hour, (views, title))' lines sorted by hour."""
     out = output or scratch_path(spark, "hourly-top-page")
-    result = hourly_top_page(read_pagecounts(spark, tables))
+    result = materialize(hourly_top_page(read_pagecounts(spark, tables))).orderBy("hour")
     quoted = F.concat(F.lit("'"), F.replace(F.col("title"), F.lit("'"), F.lit("\\'")), F.lit("'"))
     line = F.format_string("('%s', (%d, %s))", F.col("hour"), F.col("views"), quoted)
     files.write_lines(result.select(line), out)

@@ -26,6 +26,7 @@ from rivulet.sources.tables import read_table
 WAREHOUSE_TABLES = ["amenities", "customers", "paymentmethods", "purchases", "metro_prefixes"]
 TAG_FIELDS = ["cuisine", "opening_hours", "takeaway", "website", "wheelchair", "description"]
 METRO_VIEW = "metro_customers"
+WAREHOUSE_DATABASE = "rivulet_warehouse"
 
 # Rounded mean of DECIMAL(7,2) amounts in DuckDB, exact: integer cents, half up.
 _MEAN2 = ("CASE WHEN count({a}) > 0 THEN CAST(CAST(sign(sum(CAST({a} * 100 AS HUGEINT))) * "
@@ -286,10 +287,13 @@ def approx_spend_by_residency(purchases: DataFrame, customers: DataFrame, prefix
     """As :func:`spend_by_residency`, with a bounded-memory approximate median.
 
     ``percentile_approx`` keeps a fixed-size summary per group and returns one of the
-    amounts, within ``n / accuracy`` positions of the middle one.
+    amounts, within ``n / accuracy`` positions of the middle one. Where the buyers are too
+    many to broadcast, each one's purchases are split over several tasks.
     """
     c = cents(F.col("amount"))
-    rows = purchases.select("custid", c.alias("c")).join(_segments(customers, prefixes, province), "custid")
+    buyers, small = broadcast_if_small(_segments(customers, prefixes, province))
+    spent = purchases.select("custid", c.alias("c"))
+    rows = spent.join(buyers, "custid") if small else salted_join(spent, buyers, ["custid"])
     keys = ["from_van", "from_bc_non_van"]
     agg = rows.groupBy(*keys).agg(F.count("c").alias("n"), F.sum("c").alias("total"),
                                   F.percentile_approx("c", 0.5, accuracy).alias("mid"))
@@ -379,9 +383,14 @@ def _db(spark: SparkSession, output: str | None) -> tuple[str, str]:
     return warehouse_database(spark, name, f"{out}/db"), out
 
 
-def load_warehouse_tables_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    db, _ = _db(spark, output)
-    return load_warehouse_tables(spark, tables, db)
+def load_warehouse_tables_job(spark: SparkSession, tables: str, output: str | None = None,
+                              database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Load the raw tables into ``database``, replacing earlier ones of the same names.
+
+    A database that doesn't exist yet is created below ``output``.
+    """
+    location = f"{output or scratch_path(spark, 'warehouse')}/db"
+    return load_warehouse_tables(spark, tables, warehouse_database(spark, database, location))
 
 
 def key_violations_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet import schemas
 from rivulet.operators.moments import pearson
 from rivulet.plans import comments, logs, pageviews, weather
 from rivulet.plans.text import word_counts
+from rivulet.sources.keyed import append_stream_keyed
 from rivulet.sources.tables import stream_table
 from rivulet.streaming.common import append_files, complete_to_table, scratch
 
@@ -58,8 +58,8 @@ def stream_load_logs(spark: SparkSession, tables: str, output: str | None = None
     """Parse arriving lines, give ids, append to the stored log table (exactly once)."""
     out = output or scratch(spark, "stream-load-logs")
     rows = logs.with_ids(logs.parse_access_log(stream_table(spark, tables, "access_lines", max_files)))
-    append_files(rows, "parquet", f"{out}/stored", f"{out}/_checkpoint")
-    return spark.read.schema(schemas.STORED_LOG).parquet(f"{out}/stored")
+    append_stream_keyed(rows, f"{out}/stored", logs.STORED_KEYS, f"{out}/_checkpoint")
+    return logs.read_stored_logs(spark, f"{out}/stored")
 
 
 def stream_total_bytes(spark: SparkSession, tables: str, output: str | None = None,
