@@ -27,8 +27,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from rivulet.llm.texts import map_rows, read_documents, spread_scan, whole_text
+from rivulet.llm.texts import read_documents, spread_scan, whole_text
 from rivulet.operators.broadcast import broadcast_if_small, materialize
 
 ORDER = 6
@@ -156,19 +157,18 @@ def fit_models(rows: DataFrame) -> KneserNey:
 def with_features(docs: DataFrame, models, column: str = "text") -> DataFrame:
     """Replace the text by ``features``; ``models`` is a broadcast :class:`KneserNey`."""
     kept = [f for f in docs.schema if f.name not in (column, "features")]
+    names = [f.name for f in kept]
 
-    def make():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = models.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                some = batch.slice(at, 256)
+                found = [own.features(text.as_py() or "") for text in some[column]]
+                yield pa.RecordBatch.from_arrays([*(some[n] for n in names), pa.array(found, pa.list_(pa.float64()))],
+                                                 names=[*names, "features"])
 
-        def work(rows: list[dict]) -> list[dict]:
-            for row in rows:
-                row["features"] = own.features(row.pop(column) or "")
-            return rows
-
-        return work
-
-    ddl = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "features array<double>"])
-    return map_rows(docs.select(*[f.name for f in kept], column), make, ddl)
+    return docs.select(*names, column).mapInArrow(run, StructType([*kept, StructField("features", ArrayType(DoubleType()))]))
 
 
 def fold_of(doc_id: Column) -> Column:
