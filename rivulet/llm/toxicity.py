@@ -17,12 +17,12 @@ length, so the model's size is bounded whatever the corpus.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,12 +38,16 @@ DISCOUNT = 0.75
 #: How many of a text's most telling words are averaged, besides all of them.
 PEAKS = (1, 3, 8)
 FOLDS = 5
-WORD = re.compile(r"[^\W\d_]+")
 
 
-def words_in(text: str) -> list[str]:
-    """The words of a text in lower case."""
-    return WORD.findall(text.lower())
+def words_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lower-case words of all ``texts`` in one array, and where those of each text start and end."""
+    split = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\PL+")
+    words, ends = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
+    # Only the first and the last piece of a text can be empty.
+    gaps = np.append(pc.equal(words, "").to_numpy(zero_copy_only=False), True)
+    starts = ends[:-1] + gaps[ends[:-1]]
+    return words, starts, np.maximum(ends[1:] - gaps[ends[1:] - 1], starts)
 
 
 def sequence_counts(rows: DataFrame) -> DataFrame:
@@ -54,17 +58,19 @@ def sequence_counts(rows: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: dict[int, Counter] = {0: Counter(), 1: Counter()}
-            for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
-                words[toxic].update(words_in(text))
-            for toxic, counts in words.items():
+            for toxic in (0, 1):
+                counts = words_in(batch["text"].filter(pc.equal(batch["toxic"], toxic)))[0].value_counts()
+                longest: dict[str, int] = {}
+                for word, n in zip(counts.field("values").to_pylist(), counts.field("counts").to_pylist()):
+                    if word:
+                        word = f"^{word}$"
+                        for end in range(2, len(word) + 1):
+                            chars = word[max(0, end - ORDER):end]
+                            longest[chars] = longest.get(chars, 0) + n
                 seen: dict[str, int] = {}
-                for word, n in counts.items():
-                    word = f"^{word}$"
-                    for end in range(2, len(word) + 1):
-                        for start in range(max(0, end - ORDER), end):
-                            chars = word[start:end]
-                            seen[chars] = seen.get(chars, 0) + n
+                for chars, n in longest.items():
+                    for start in range(len(chars)):
+                        seen[chars[start:]] = seen.get(chars[start:], 0) + n
                 if seen:
                     yield pa.RecordBatch.from_pydict({
                         "toxic": pa.array([toxic] * len(seen), pa.int32()), "chars": pa.array(list(seen), pa.string()),
@@ -74,73 +80,103 @@ def sequence_counts(rows: DataFrame) -> DataFrame:
             .groupBy("toxic", "chars").agg(F.sum("n").alias("n")))
 
 
-class WordEvidence(dict):
-    """The ratios of a word's characters in sum, kept for words already seen."""
+class ClassCounts:
+    """Kneser-Ney estimates of one class, which end in counts that both classes share."""
+
+    def __init__(self, counts: dict[str, int], shared: Counter):
+        self.counts: dict[str, int] = {}
+        self.shared, self.total = shared, sum(shared.values())
+        #: How often each context was seen, and with how many different characters after it.
+        self.after: dict[str, list[int]] = {}
+        for chars in sorted(counts, key=len):
+            context = chars[:-1]
+            # A context says something only together with all the shorter ones it ends in.
+            if not context or context[1:] in self.after:
+                self.counts[chars] = counts[chars]
+                both = self.after.setdefault(context, [0, 0])
+                both[0] += counts[chars]
+                both[1] += 1
 
-    def __init__(self, models: KneserNey):
-        super().__init__()
-        self.models = models
+    def left_over(self, context: str) -> float:
+        """The share of a context's probability that is left to shorter contexts."""
+        n, different = self.after.get(context, (1, 1 / DISCOUNT))
+        return DISCOUNT * different / n
 
-    def __missing__(self, word: str) -> float:
-        if len(self) >= 500_000:
-            self.clear()
-        text, ratio = f"^{word}$", self.models.__getitem__
-        self[word] = found = sum([ratio(text[max(0, end - ORDER):end]) for end in range(2, len(text) + 1)])
-        return found
+    def probability(self, chars: str) -> float:
+        """P(last character | those before it), from the shared counts upwards."""
+        p = (self.shared[chars[-1]] + 1) / (self.total + 1000)
+        for start in range(len(chars) - 1, -1, -1):
+            context = chars[start:-1]
+            p *= self.left_over(context)
+            if chars[start:] in self.counts:
+                p += (self.counts[chars[start:]] - DISCOUNT) / self.after[context][0]
+        return p
 
 
 class KneserNey(dict):
-    """Class-conditional character models with shared lowest-order counts.
+    """What the words of a text say about its class.
 
-    As a dictionary it maps the last character of a sequence, read after those before it, to its
-    log-likelihood in toxic texts less that in ordinary ones, worked out when first asked for.
+    As a dictionary it maps a word to its log-likelihood in toxic texts less that in ordinary
+    ones, worked out when first asked for. ``known`` has this difference for the last character
+    of every sequence that either class has counted, and ``left_over`` what a context adds to it
+    where the character after it is new to both.
     """
 
-    def __init__(self, counts: dict[int, dict[str, int]]):
+    def __init__(self, known: dict[str, float], left_over: dict[str, float]):
         super().__init__()
-        self.counts = counts
-        self.shared = Counter()
-        self.after: dict[int, dict[str, list[int]]] = {}
-        for toxic, by_class in counts.items():
-            after: dict[str, list[int]] = {}
-            for chars, n in by_class.items():
-                both = after.setdefault(chars[:-1], [0, 0])
-                both[0] += n
-                both[1] += 1
-                if len(chars) == 1:
-                    self.shared[chars] += n
-            self.after[toxic] = after
-        self.total = sum(self.shared.values())
-        self.evidence = WordEvidence(self)
+        self.known, self.left_over = known, left_over
+        self.sequences: dict[str, float] = {}
 
     def __reduce__(self):
-        return KneserNey, (self.counts,)
-
-    def probability(self, toxic: int, chars: str) -> float:
-        """P(last character | those before it) in one class, from the shared counts upwards."""
-        p = (self.shared[chars[-1]] + 1) / (self.total + 1000)
-        counts, after = self.counts[toxic], self.after[toxic]
-        for start in range(len(chars) - 1, -1, -1):
-            seen = after.get(chars[start:-1])
-            if seen is None:
-                break
-            p = (max(counts.get(chars[start:], 0) - DISCOUNT, 0) + DISCOUNT * seen[1] * p) / seen[0]
-        return p
+        return KneserNey, (self.known, self.left_over)
+
+    @classmethod
+    def of_counts(cls, counts: dict[int, dict[str, int]]) -> KneserNey:
+        """The models of the sequences counted in ordinary (0) and in toxic (1) texts."""
+        shared: Counter = Counter()
+        for by_class in counts.values():
+            shared.update({chars: n for chars, n in by_class.items() if len(chars) == 1})
+        plain, toxic = (ClassCounts(counts[k], shared) for k in (0, 1))
+        return cls({c: math.log(toxic.probability(c) / plain.probability(c)) for c in {**plain.counts, **toxic.counts}},
+                   {c: math.log(toxic.left_over(c) / plain.left_over(c)) for c in {**plain.after, **toxic.after}})
+
+    def ratio(self, chars: str) -> float:
+        """The difference for the last character of ``chars``, read after those before it."""
+        found = self.known.get(chars)
+        if found is None:
+            found = self.left_over.get(chars[:-1], 0.0) + (self.ratio(chars[1:]) if len(chars) > 1 else 0.0)
+        return found
 
-    def __missing__(self, chars: str) -> float:
-        if len(self) >= 1_000_000:
+    def __missing__(self, word: str) -> float:
+        if len(self) >= 500_000:
             self.clear()
-        self[chars] = ratio = math.log(self.probability(1, chars) / self.probability(0, chars))
-        return ratio
-
-    def features(self, text: str) -> list[float]:
-        """Mean evidence over all words, and over the most telling ones."""
-        words = words_in(text)
-        if not words:
-            return [0.0] * (1 + len(PEAKS))
-        each = np.fromiter(map(self.evidence.__getitem__, words), float, len(words))
-        top = np.sort(np.partition(each, -PEAKS[-1])[-PEAKS[-1]:] if len(each) > PEAKS[-1] else each)[::-1]
-        return [float(each.mean()), *(float(top[:k].sum() / k) for k in PEAKS)]
+        if len(self.sequences) >= 1_000_000:
+            self.sequences.clear()
+        text, sequences, total = f"^{word}$", self.sequences, 0.0
+        for end in range(2, len(text) + 1):
+            chars = text[max(0, end - ORDER):end]
+            found = sequences.get(chars)
+            if found is None:
+                sequences[chars] = found = self.ratio(chars)
+            total += found
+        self[word] = total
+        return total
+
+    def features(self, texts: pa.Array) -> list[list[float]]:
+        """For each text the mean evidence over all words, and over the most telling ones."""
+        words, starts, ends = words_in(texts)
+        coded = words.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        evidence = np.fromiter(map(self.__getitem__, different), float, len(different))[coded.indices.to_numpy()]
+        found = []
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            each = evidence[start:end]
+            if not len(each):
+                found.append([0.0] * (1 + len(PEAKS)))
+                continue
+            top = np.sort(np.partition(each, -PEAKS[-1])[-PEAKS[-1]:] if len(each) > PEAKS[-1] else each)[::-1]
+            found.append([float(each.mean()), *(float(top[:k].sum() / k) for k in PEAKS)])
+        return found
 
 
 def fit_models(rows: DataFrame) -> KneserNey:
@@ -151,7 +187,7 @@ def fit_models(rows: DataFrame) -> KneserNey:
     found: dict[int, dict[str, int]] = {0: {}, 1: {}}
     for r in common.where("n >= least").select("toxic", "chars", "n").toLocalIterator():
         found[r.toxic][r.chars] = r.n
-    return KneserNey(found)
+    return KneserNey.of_counts(found)
 
 
 def with_features(docs: DataFrame, models, column: str = "text") -> DataFrame:
@@ -162,10 +198,10 @@ def with_features(docs: DataFrame, models, column: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = models.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                found = [own.features(text.as_py() or "") for text in some[column]]
-                yield pa.RecordBatch.from_arrays([*(some[n] for n in names), pa.array(found, pa.list_(pa.float64()))],
+            for at in range(0, batch.num_rows, 1024):
+                some = batch.slice(at, 1024)
+                found = pa.array(own.features(some[column]), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([*(some[n] for n in names), found],
                                                  names=[*names, "features"])
 
     return docs.select(*names, column).mapInArrow(run, StructType([*kept, StructField("features", ArrayType(DoubleType()))]))
