@@ -8,7 +8,9 @@ Texts are compared by their sets of five-word shingles.
    texts makes as many pairs as texts, not their square.
 3. A pair's MinHash values are compared a few at a time. As soon as the posterior probability
    that its similarity reaches the threshold falls below a tolerance, the pair is dropped.
-4. What stays connected forms clusters. Inside a cluster all similarities are computed exactly,
+4. A dropped pair says nothing about the other texts of its band value. Where one was dropped, the
+   texts that aren't surely close to the least one are compared with each other too, in tiles.
+5. What stays connected forms clusters. Inside a cluster all similarities are computed exactly,
    in tiles of bounded size, so large clusters spread over many tasks. Links are counted there
    and never written out pair by pair.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -33,6 +36,8 @@ BANDS, ROWS = 40, 6
 #: MinHash values compared before each decision to drop a pair.
 STEP = 24
 TILE_SHINGLES = 1 << 20
+#: Texts of a band value in each of the two blocks of a tile.
+TILE_TEXTS = 512
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 2 ** 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(0, 2 ** 63, BANDS * ROWS, dtype=np.uint64)
@@ -117,9 +122,35 @@ def least_matches(threshold: float, tolerance: float) -> dict[int, int]:
             for n in range(STEP, BANDS * ROWS + 1, STEP)}
 
 
-def likely(pairs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """The rows of ``pairs`` (a, b, marks_a, marks_b) that aren't dropped on the way."""
-    enough = least_matches(threshold, tolerance)
+def surely_close(threshold: float, tolerance: float) -> int:
+    """The fewest equal MinHash values that make a similarity below ``threshold`` as unlikely as ``tolerance``."""
+    n = BANDS * ROWS
+    below, most = 0.0, n + 1
+    for m in range(n, -1, -1):
+        below = sum(math.comb(n + 1, k) * threshold ** k * (1 - threshold) ** (n + 1 - k) for k in range(m + 1, n + 2))
+        if below > tolerance:
+            break
+        most = m
+    return most
+
+
+def not_dropped(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray,
+                enough: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the pairs ``a[i], b[j]`` of marks that aren't dropped on the way, and their equal values."""
+    equal = np.zeros(len(i), np.int64)
+    for n, least in enough.items():
+        equal = equal + (a[i, n - STEP:n] == b[j, n - STEP:n]).sum(axis=1)
+        left = equal >= least
+        i, j, equal = i[left], j[left], equal[left]
+    return i, j, equal
+
+
+def likely(pairs: DataFrame, threshold: float, tolerance: float, slack: float) -> DataFrame:
+    """The rows of ``pairs`` (a, b, marks_a, marks_b) that aren't dropped on the way, as (a, b, close).
+
+    What has a similarity of ``threshold`` to a ``close`` text isn't dropped against its partner.
+    """
+    enough, close = least_matches(threshold - slack, tolerance), surely_close(1 - slack, tolerance)
 
     def run(batches):
         for batch in batches:
@@ -127,13 +158,53 @@ def likely(pairs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
                 continue
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
                     for c in ("marks_a", "marks_b"))
-            left, equal = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for n, least in enough.items():
-                equal = equal + (a[left, n - STEP:n] == b[left, n - STEP:n]).sum(axis=1)
-                left, equal = left[equal >= least], equal[equal >= least]
-            yield pa.RecordBatch.from_arrays([batch["a"].take(pa.array(left)), batch["b"].take(pa.array(left))], names=["a", "b"])
+            every = np.arange(batch.num_rows)
+            left, _, equal = not_dropped(a, b, every, every, enough)
+            yield pa.RecordBatch.from_arrays([batch["a"].take(pa.array(left)), batch["b"].take(pa.array(left)),
+                                              pa.array(equal >= close)], names=["a", "b", "close"])
 
-    return pairs.mapInArrow(run, "a long, b long")
+    return pairs.mapInArrow(run, "a long, b long, close boolean")
+
+
+def likely_in_tile(members: list[dict], diagonal: bool, enough: dict[int, int]) -> list[tuple[int, int]]:
+    """Edges between the connected parts of a tile's texts, from the pairs that aren't dropped."""
+    marks = np.frombuffer(b"".join(m["marks"] for m in members), np.uint8).reshape(len(members), -1)
+    first, part = np.array([m["first_side"] for m in members], bool), np.array([m["part"] for m in members])
+    if diagonal:
+        i, j = np.triu_indices(len(members), 1)
+    else:
+        i, j = (x.ravel() for x in np.meshgrid(np.flatnonzero(first), np.flatnonzero(~first)))
+    new = part[i] != part[j]
+    i, j, _ = not_dropped(marks, marks, i[new], j[new], enough)
+    return list(set(zip(part[i].tolist(), part[j].tolist())))
+
+
+def likely_among_others(paired: DataFrame, kept: DataFrame, parts: DataFrame, marks: DataFrame,
+                        threshold: float, tolerance: float) -> DataFrame:
+    """Edges (a, b) between texts of a band value that a comparison with its pivot can't connect.
+
+    ``paired`` has (band, a, b), a text and the pivot of its band value, ``kept`` the pairs
+    (a, b, close) that weren't dropped, and ``parts`` (node, label) what these connect. Only texts
+    of different parts are compared, block by block, so a band value that very many texts share
+    spreads over many tasks.
+    """
+    others = (paired.join(kept, ["a", "b"], "left").where("close is null or not close").select("band", F.col("a").alias("set"))
+              .join(parts.withColumnRenamed("node", "set"), "set", "left")
+              .select("band", "set", F.coalesce("label", "set").alias("part")))
+    others = materialize(others, "band-others")
+    sizes, _ = broadcast_if_small(others.groupBy("band").agg(
+        F.ceil(F.count("*") / TILE_TEXTS).cast("int").alias("blocks"), F.min("part").alias("least"), F.max("part").alias("most"))
+        .where("least != most").select("band", "blocks"))
+    tiles = in_tiles(others.join(sizes, "band").join(marks, "set"), "band", ["set", "part", "marks"])
+    enough = least_matches(threshold, tolerance)
+
+    def run(batches):
+        for (_, i, j), group in tile_rows(batches, "band"):
+            found = likely_in_tile(group, i == j, enough)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
+
+    return tiles.mapInArrow(run, "a long, b long")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -208,27 +279,37 @@ def linked_in_tile(members: list[dict], diagonal: bool, threshold: float) -> lis
     return [(m["set"], int(n), members[r]["set"]) for m, n, r in zip(members, (linked @ copies).tolist(), root.tolist()) if n]
 
 
+def in_tiles(members: DataFrame, group: str, columns: list[str]) -> DataFrame:
+    """Deal ``members`` (group, blocks, set, ...) to tiles (group, i, j) of two blocks each, sorted by tile."""
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
+        F.least(F.col("block"), j).cast("int").alias("i"), F.greatest(F.col("block"), j).cast("int").alias("j")))
+    key = [group, "i", "j"]
+    return (members.withColumn("block", block).withColumn("tile", F.explode(others))
+            .select(group, "tile.i", "tile.j", (F.col("block") == F.col("tile.i")).alias("first_side"), *columns)
+            .repartition(*key).sortWithinPartitions(*key))
+
+
+def tile_rows(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[tuple[tuple, list[dict]]]:
+    """The key (group, i, j) and the rows of each tile."""
+    rows = (row for batch in batches for at in range(0, batch.num_rows, 64) for row in batch.slice(at, 64).to_pylist())
+    for key, members in groupby(rows, key=lambda r: (r[group], r["i"], r["j"])):
+        yield key, list(members)
+
+
 def exact_links(members: DataFrame, threshold: float) -> DataFrame:
     """Count the links inside clusters exactly.
 
     ``members`` has (cluster, blocks, set, copies, shingles). A cluster of ``blocks`` blocks is
     compared block by block; a tile holds two blocks, whatever the size of the cluster.
     """
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
-        F.least(F.col("block"), j).cast("int").alias("i"), F.greatest(F.col("block"), j).cast("int").alias("j")))
-    tiles = (members.withColumn("block", block).withColumn("tile", F.explode(others))
-             .select("cluster", "tile.i", "tile.j", (F.col("block") == F.col("tile.i")).alias("first_side"), "set", "copies", "shingles"))
-    key = ["cluster", "i", "j"]
-
     def run(batches):
-        rows = (row for batch in batches for at in range(0, batch.num_rows, 64) for row in batch.slice(at, 64).to_pylist())
-        for (_, i, j), group in groupby(rows, key=lambda r: (r["cluster"], r["i"], r["j"])):
-            found = linked_in_tile(list(group), i == j, threshold)
+        for (_, i, j), group in tile_rows(batches, "cluster"):
+            found = linked_in_tile(group, i == j, threshold)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["set", "links", "root"])
 
-    return tiles.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "set long, links long, root long")
+    return in_tiles(members, "cluster", ["set", "copies", "shingles"]).mapInArrow(run, "set long, links long, root long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4, slack: float = 0.2) -> DataFrame:
@@ -251,11 +332,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     banded = sets.select("set", F.explode("bands").alias("band"))
     pivots = materialize(banded.groupBy("band").agg(F.min("set").alias("pivot"), F.max("set").alias("last"))
                          .where("pivot != last").select("band", "pivot"), "band-pivots")
-    pairs = banded.join(pivots, "band").where("set != pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct()
+    paired = banded.join(pivots, "band").where("set != pivot").select("band", F.col("set").alias("a"), F.col("pivot").alias("b"))
+    pairs = paired.select("a", "b").distinct()
     marks = sets.select("set", "marks")
     with_marks = (pairs.join(marks.withColumnsRenamed({"set": "a", "marks": "marks_a"}), "a")
                   .join(marks.withColumnsRenamed({"set": "b", "marks": "marks_b"}), "b"))
-    clusters = components(likely(with_marks, threshold - slack, tolerance)).withColumnsRenamed({"node": "set", "label": "cluster"})
+    kept_pairs = materialize(likely(with_marks, threshold, tolerance, slack), "likely-pairs")
+    parts = components(kept_pairs.select("a", "b"))
+    more = likely_among_others(paired, kept_pairs, parts, marks, threshold - slack, tolerance)
+    clusters = components(parts.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more)).withColumnsRenamed({"node": "set", "label": "cluster"})
 
     chosen, _ = broadcast_if_small(clusters.join(sets.select("set", "copies", "first"), "set")
                                    .select("cluster", "set", "copies", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash")))
