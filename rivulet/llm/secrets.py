@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect
+from bisect import bisect, bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Credential contexts; group 1 is the value.
 CONTEXTS = [
-    re.compile(r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret)[ _-]?key)["']?[ \t]{0,3}(?:\bis\b|\bwas\b|=>|:=|[:=])[ \t]{0,3}["'`]?([^\s"'`,;<>|]{8,})""", re.A | re.I),
-    re.compile(r"""\b(?:bearer|basic)[ \t]{1,3}([A-Za-z0-9+/_.=~-]{8,})""", re.A | re.I),
-    re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s/:@]{1,64}:([^\s/@]{8,})@""", re.A | re.I),
+    re.compile(r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret)[ _-]?key)["']?[ \t]{0,3}(?:\bis\b|\bwas\b|=>|:=|[:=])[ \t]{0,3}["'`]?([^\s"'`,;<>|]+)""", re.A | re.I),
+    re.compile(r"""\b(?:bearer|basic)[ \t]{1,3}([A-Za-z0-9+/_.=~-]+)""", re.A | re.I),
+    re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s/:@]{1,64}:([^\s/@]+)@""", re.A | re.I),
 ]
 #: A text without any of these has no credential context.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "key", "bearer", "basic", "://")
@@ -99,7 +99,7 @@ def secrets_in(text: str, least_cost: float = 9.0) -> list[dict]:
     """The secrets of one text as spans in code points, by start, then kind.
 
     Kinds are ``assign``, ``access`` and ``hex`` for the patterns, and ``guess`` for values of
-    credential contexts whose guess cost reaches ``least_cost`` and that no pattern covers.
+    credential contexts whose guess cost reaches ``least_cost``, unless other spans cover them whole.
     """
     found = []
     low = text.lower()
@@ -118,11 +118,12 @@ def secrets_in(text: str, least_cost: float = 9.0) -> list[dict]:
         for pattern in CONTEXTS:
             for m in pattern.finditer(text):
                 a, b = m.span(1)
-                at = bisect(taken, (a, b))
-                free = (at == 0 or taken[at - 1][1] <= a) and (at == len(taken) or taken[at][0] >= b)
-                if free and guess_cost(m[1]) >= least_cost:
+                first, last = bisect(taken, a, key=lambda t: t[1]), bisect_left(taken, b, key=lambda t: t[0])
+                over = taken[first:last]
+                covered = len(over) == 1 and over[0][0] <= a and b <= over[0][1]
+                if not covered and guess_cost(m[1]) >= least_cost:
                     found.append((a, 3, b))
-                    taken.insert(at, (a, b))
+                    taken[first:last] = [(min(a, *(t[0] for t in over)), max(b, *(t[1] for t in over)))] if over else [(a, b)]
     kinds = ("assign", "access", "hex", "guess")
     return [{"kind": kinds[k], "start": a, "end": b} for a, k, b in sorted(found)]
 
