@@ -18,7 +18,6 @@ from rivulet.operators.broadcast import broadcast_if_small
 
 #: Windows of nine words; those at 1 are hashed, those at 0 may differ.
 SEEDS = ("110101011", "101100111")
-STRIDE = 2
 
 
 def word_hashes(text: Column) -> Column:
@@ -26,10 +25,10 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
 
 
-def seeds_at(words: str, stride: int) -> Column:
-    """(at, seed) for every mask at every ``stride``-th window of the array column ``words``."""
+def seeds_at(words: str) -> Column:
+    """(at, seed) for every mask at every window of the array column ``words``."""
     span = len(SEEDS[0])
-    starts = F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span, F.lit(stride))).otherwise(
+    starts = F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span)).otherwise(
         F.array().cast("array<int>"))
 
     def hashed(at: Column, k: int) -> Column:
@@ -74,9 +73,9 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_words: int = 10)
     bench = items.select("item_id", word_hashes(whole_text()).alias("item")).where(F.size("item") >= least_words).distinct()
     bench, _ = broadcast_if_small(bench)
     seeds, _ = broadcast_if_small(
-        bench.select("item_id", F.explode(seeds_at("item", 1)).alias("s"))
+        bench.select("item_id", F.explode(seeds_at("item")).alias("s"))
         .groupBy(F.col("s.seed").alias("seed")).agg(F.collect_set(F.struct("item_id", F.col("s.at").alias("item_at"))).alias("places")))
-    hits = (scanned.select("doc_id", "text_hash", F.explode(seeds_at("words", STRIDE)).alias("s"))
+    hits = (scanned.select("doc_id", "text_hash", F.explode(seeds_at("words")).alias("s"))
             .select("doc_id", "text_hash", F.col("s.at").alias("at"), F.col("s.seed").alias("seed"))
             .join(seeds, "seed").select("doc_id", "text_hash", "at", F.explode("places").alias("p"))
             .select("doc_id", "text_hash", "p.item_id", (F.col("at") - F.col("p.item_at")).alias("shift")).distinct())
