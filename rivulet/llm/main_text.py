@@ -185,6 +185,31 @@ def blocks_of(node: Node, out: list[str], open_text: list[str]) -> None:
     close()
 
 
+def density_sum(node: Node) -> float:
+    """The densities of an element's children in sum, with its own text."""
+    return (sum(x.density for x in node.parts if isinstance(x, Node) and not x.aside)
+            + sum(len(x.strip()) for x in node.parts if isinstance(x, str)) * (node.tag not in INLINE))
+
+
+def dense_parts(node: Node, child: Node, threshold: float) -> list[Node | str]:
+    """The parts of ``node`` that belong to the article in ``child``: headings, and blocks and
+    runs of text whose density sum reaches ``threshold``."""
+    if child.tag in INLINE:
+        return node.parts
+    kept: list[Node | str] = []
+    run: list[Node | str] = []
+    for x in [*node.parts, child]:
+        if isinstance(x, str) or x.tag in INLINE:
+            run.append(x)
+            continue
+        if sum(len(t.strip()) if isinstance(t, str) else (t.chars - t.linked) * (not t.aside) for t in run) >= threshold:
+            kept += run
+        run = []
+        if x is child or not x.aside and (x.tag in HEADINGS or density_sum(x) >= threshold):
+            kept.append(x)
+    return kept[:-1]
+
+
 def main_text(page: str) -> str:
     """The article of a page: one line per block, white space collapsed, no markup.
 
@@ -195,29 +220,17 @@ def main_text(page: str) -> str:
     nodes = densities(root)
     if not root.chars:
         return ""
-    best = max(nodes, key=lambda n: sum(x.density for x in n.parts if isinstance(x, Node) and not x.aside)
-               + sum(len(x.strip()) for x in n.parts if isinstance(x, str)) * (n.tag not in INLINE))
-    path = [best]
+    path = [max(nodes, key=density_sum)]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    whole = next((n for n in reversed(path) if n.tag == "article"), None) \
-        or next((n for n in path if n.tag == "main"), None)
+    # An element marked as the article is taken whole; text beside it has to be dense.
+    marked = [k for k, n in enumerate(path) if n.tag == "article"][-1:] or [k for k, n in enumerate(path) if n.tag == "main"]
+    inside = marked[0] if marked else 0
+    for child, node in zip(path[inside:], path[inside + 1:]):
+        node.parts = dense_parts(node, child, threshold)
     out: list[str] = []
-    if whole:
-        blocks_of(whole, out, [])
-        return "\n".join(out)
-    # Without an article element: the densest subtree, with headings and equally dense blocks
-    # that stand beside it on the way up to the body.
-    keep = {id(best)}
-    for child, node in zip(path, path[1:]):
-        for x in node.parts:
-            if isinstance(x, Node) and not x.aside and x is not child:
-                if x.tag in HEADINGS or x.tag in ("p", "div", "section") and x.density >= max(threshold, best.density):
-                    keep.add(id(x))
-    for node in nodes:
-        if id(node) in keep:
-            blocks_of(node, out, [])
+    blocks_of(root, out, [])
     return "\n".join(out)
 
 
