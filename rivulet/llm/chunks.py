@@ -72,22 +72,23 @@ def text_chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, text_hash long, at int, size int, high long, low long")
 
 
-def runs_of(chunks: list[dict], least: int) -> list[tuple[int, int]]:
-    """Merge neighbouring chunks (at, size) and keep runs of at least ``least`` bytes."""
+def runs_of(chunks: list[dict], least: int, length: int) -> list[tuple[int, int]]:
+    """Merge neighbouring chunks (at, size) and keep runs of at least ``least`` bytes
+    and one that covers all ``length`` bytes of the text."""
     runs: list[tuple[int, int]] = []
     for at, size in sorted((c["at"], c["size"]) for c in chunks):
         if runs and runs[-1][1] == at:
             runs[-1] = (runs[-1][0], at + size)
         else:
             runs.append((at, at + size))
-    return [r for r in runs if r[1] - r[0] >= least]
+    return [r for r in runs if r[1] - r[0] >= min(least, length)]
 
 
 def without_repeats(docs: DataFrame, least_run: int = 64) -> DataFrame:
     """Remove from each text the runs of chunks that occur earlier in the corpus.
 
     ``docs`` has doc_id and text. The first copy, by doc_id and place, stays. Runs shorter than
-    ``least_run`` bytes stay too, so common phrases are left alone. Returns a row for each row:
+    ``least_run`` bytes stay too, so common phrases are left alone, unless they are the whole text. Returns a row for each row:
     doc_id, text (what is left), n_bytes, n_removed, n_spans. Null texts are empty. Rows that
     agree in doc_id and text are one document and keep or lose the same passages.
     """
@@ -108,7 +109,7 @@ def without_repeats(docs: DataFrame, least_run: int = 64) -> DataFrame:
             out = []
             for row in rows:
                 data, at, kept = row["text"].encode(), 0, []
-                runs = runs_of(row["chunks"] or [], least_run)
+                runs = runs_of(row["chunks"] or [], least_run, len(data))
                 for a, b in runs:
                     kept.append(data[at:a])
                     at = b
