@@ -14,7 +14,7 @@ with a huge number of out-links is spread over ``EDGE_SALTS`` buckets.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -59,7 +59,7 @@ def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None, name
     return spark.table(name)
 
 
-def _expand(frontier: DataFrame, stored: DataFrame, carry: list) -> DataFrame:
+def expand(frontier: DataFrame, stored: DataFrame, carry: list) -> DataFrame:
     """Join frontier rows (``node`` plus ``carry``) to their out-edges."""
     salted = frontier.select("*", F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1))).alias("salt"))
     return salted.join(stored, (salted["node"] == stored["src"]) & (salted["salt"] == stored["salt"])) \
@@ -103,7 +103,7 @@ def bfs(edges: DataFrame, source: int, destination: int | None = None, max_hops:
             break
         frontier = read([paths[-1]]).select("node").distinct()
         visited = read(paths).select("node")
-        step = _expand(frontier, edges, []).select(F.col("dst").alias("node"),
+        step = expand(frontier, edges, []).select(F.col("dst").alias("node"),
                                                      F.col("src").alias("source"))
         new = step.join(visited, "node", "left_anti").select("node", "source",
                                                              F.lit(r).alias("distance"))
@@ -154,7 +154,7 @@ def least_path(edges: DataFrame, source: int, destination: int, max_hops: int =
     for r in range(1, max_hops + 1):
         frontier = read([paths[-1]])
         visited = read(paths).select("node")
-        step = _expand(frontier, edges, ["path"]).select(
+        step = expand(frontier, edges, ["path"]).select(
             F.col("dst").alias("node"), F.concat("path", F.array(F.col("dst"))).alias("path"))
         new = step.join(visited, "node", "left_anti").groupBy("node").agg(F.min("path").alias("path"))
         new.write.parquet(f"{work}/round-{r}")
@@ -166,3 +166,37 @@ def least_path(edges: DataFrame, source: int, destination: int, max_hops: int =
         if not hit.isEmpty():
             return hit
     return None
+
+
+def hop_counts(edges: DataFrame, sources: Sequence[int], destinations: Sequence[int], max_hops: int = 6,
+               workdir: str | None = None) -> DataFrame:
+    """(source, destination, hops) for every pair: the fewest links from one to the other.
+
+    One search serves all sources: each row of a frontier carries the source that it came from. ``hops`` is 0 from a node
+    to itself and NULL without a path of at most ``max_hops`` links. The last round keeps only destinations.
+    """
+    spark: SparkSession = edges.sparkSession
+    work = workdir or scratch_path(spark, "hop-counts")
+    schema = "source BIGINT, node BIGINT, hops INT"
+    spark.createDataFrame([(s, s, 0) for s in dict.fromkeys(sources)], schema).write.parquet(f"{work}/hops-0")
+    paths = [f"{work}/hops-0"]
+    read = lambda ps: spark.read.schema(schema).parquet(*ps)
+    wanted = spark.createDataFrame([(d, 1) for d in dict.fromkeys(destinations)], "node BIGINT, wanted INT")
+    missing = len(set(sources)) * len(set(destinations)) - len(set(sources) & set(destinations))
+    with stored_edges(edges, work) as stored:
+        for r in range(1, max_hops + 1):
+            if not missing:
+                break
+            step = expand(read([paths[-1]]), stored, ["source"]).select("source", F.col("dst").alias("node")).distinct()
+            if r == max_hops:
+                step = step.join(wanted, "node", "left_semi").select("source", "node")
+            step.join(read(paths), ["source", "node"], "left_anti").withColumn("hops", F.lit(r)).write.parquet(f"{work}/hops-{r}")
+            paths.append(f"{work}/hops-{r}")
+            added, found = read(paths[-1:]).join(wanted, "node", "left").agg(F.count(F.lit(1)), F.count("wanted")).first()
+            missing -= found
+            if not added:
+                break
+    starts = spark.createDataFrame([(s,) for s in dict.fromkeys(sources)], "source BIGINT")
+    every = starts.select("source", F.explode(F.array(*[F.lit(d).cast("bigint") for d in dict.fromkeys(destinations)])
+                                              .cast("array<bigint>")).alias("destination"))
+    return every.join(read(paths).withColumnRenamed("node", "destination"), ["source", "destination"], "left")

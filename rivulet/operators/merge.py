@@ -25,3 +25,13 @@ def upsert_by_key(base: DataFrame, updates: DataFrame, keys: Sequence[str],
     row = F.struct(*[F.col(c) for c in cols])
     merged = stamped.groupBy(*keys).agg(F.max_by(row, rank).alias("__row"))
     return merged.select(*[F.col("__row")[c].alias(c) for c in cols])
+
+
+def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``columns`` of one row per key: the greatest by ``order``, then by the row itself.
+
+    A partial aggregate, so a key with many rows is reduced inside each task.
+    """
+    row = F.struct(*columns)
+    latest = rows.groupBy(*keys).agg(F.max_by(row, F.struct(*order, row.alias("__row"))).alias("__latest"))
+    return latest.select(*[F.col("__latest")[c].alias(c) for c in columns])

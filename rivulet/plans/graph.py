@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import frontier
+from rivulet.operators.broadcast import materialize
+from rivulet.operators.rank import node_ranks
 from rivulet.session import scratch_path
 from rivulet.sources import files
 from rivulet.sources.tables import read_table
@@ -50,6 +54,17 @@ SELECT CAST(r AS INTEGER) AS round, node, source, distance
 FROM (SELECT *, unnest(range(greatest(distance, 1), {MAX_HOPS} + 1)) AS r FROM known)
 """
 
+HOPS_BETWEEN_MOST_LINKED_SQL = f"""
+WITH RECURSIVE edges AS ({_EDGES_SQL}),
+top AS (SELECT dst AS node FROM edges WHERE src <> dst GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 20),
+walk(source, node, hops) AS (
+  SELECT node, node, 0 FROM top
+  UNION
+  SELECT w.source, e.dst, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.node WHERE w.hops < {MAX_HOPS})
+SELECT s.node AS source, d.node AS destination, CAST(min(hops) AS INTEGER) AS hops
+FROM top s CROSS JOIN top d LEFT JOIN walk w ON w.source = s.node AND w.node = d.node GROUP BY ALL
+"""
+
 
 def read_links(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "link_lines")
@@ -66,6 +81,19 @@ def parse_adjacency(lines: DataFrame, col: str = "line") -> DataFrame:
     return edges.select("src", F.col("dst").try_cast("bigint").alias("dst")).distinct()
 
 
+def all_nodes(lines: DataFrame, col: str = "line") -> DataFrame:
+    """(node): every id on any line, with or without links."""
+    line = F.col(col)
+    ids = lines.where(line.contains(":")).select(F.explode(F.regexp_extract_all(line, F.lit(r"(\d+)"), 1)).alias("node"))
+    return ids.select(F.col("node").try_cast("bigint").alias("node")).where(F.col("node").isNotNull()).distinct()
+
+
+def most_linked_to(edges: DataFrame, k: int = 20) -> list[int]:
+    """The ``k`` nodes with the most incoming links, self links aside; the smaller id first if equal."""
+    linked = edges.where(F.col("src") != F.col("dst")).groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    return [r["dst"] for r in linked.orderBy(F.col("n").desc(), "dst").limit(k).collect()]
+
+
 def bfs_distances(edges: DataFrame, source: int = SOURCE, destination: int | None = None,
                   max_hops: int = MAX_HOPS, workdir: str | None = None,
                   snapshots: str | None = None) -> DataFrame:
@@ -140,3 +168,27 @@ def shortest_path_job(spark: SparkSession, tables: str, output: str | None = Non
         path = shortest_path(edges, source, destination, workdir=f"{out}/_work", edges_stored=True)
     files.write_lines(path.orderBy("step").select(F.col("node").cast("string")), f"{out}/path")
     return path
+
+
+def link_rank_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Rank of every page in the link graph, written as Parquet."""
+    out = output or scratch_path(spark, "link-rank")
+    lines = read_links(spark, tables)
+    ranks = node_ranks(parse_adjacency(lines), all_nodes(lines), workdir=f"{out}/_work")
+    ranks.write.parquet(f"{out}/ranks")
+    return spark.read.schema(ranks.schema).parquet(f"{out}/ranks")
+
+
+def hop_counts_between_job(spark: SparkSession, tables: str, output: str | None = None, sources: Sequence[int] | None = None,
+                           destinations: Sequence[int] | None = None, max_hops: int = MAX_HOPS) -> DataFrame:
+    """Fewest links between each source and each destination, written as CSV with a header.
+
+    Both lists default to the most linked pages.
+    """
+    out = output or scratch_path(spark, "hop-counts")
+    edges = materialize(parse_adjacency(read_links(spark, tables)), "edges")
+    usual = most_linked_to(edges) if sources is None or destinations is None else []
+    hops = frontier.hop_counts(edges, usual if sources is None else sources, usual if destinations is None else destinations,
+                               max_hops, f"{out}/_work")
+    files.write_csv(hops, f"{out}/hops", header=True)
+    return files.read_csv(spark, f"{out}/hops", "source BIGINT, destination BIGINT, hops INT", header=True)

@@ -15,6 +15,7 @@ from rivulet import schemas
 from rivulet.functions.logs import log_matches, log_tokens, wall_clock
 from rivulet.operators.moments import pearson
 from rivulet.session import scratch_path
+from rivulet.sources import replaceable
 from rivulet.sources.keyed import append_keyed, append_stream_keyed, read_keyed
 from rivulet.sources.tables import read_table, spread, stream_parquet
 
@@ -55,6 +56,14 @@ SELECT n, CASE WHEN n >= 2 AND sx * sy <> 0 THEN c / (sx * sy) END AS r,
 FROM s
 """
 
+# The stored log table after one batch of writes: the latest write of a key replaces its row.
+STORED_LOGS_AFTER_UPDATES_SQL = """
+WITH latest AS (SELECT host, id, unnest(arg_max({'datetime': datetime, 'path': path, 'bytes': bytes}, written))
+                FROM log_updates GROUP BY host, id)
+SELECT host, id, datetime, path, bytes FROM latest
+UNION ALL SELECT host, id, datetime, path, bytes FROM stored_logs s ANTI JOIN latest l ON s.host = l.host AND s.id = l.id
+"""
+
 
 def read_lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "access_lines")
@@ -190,3 +199,17 @@ def stored_logs_for_host_job(spark: SparkSession, tables: str, output: str | Non
     out = output or scratch_path(spark, "stored-logs")
     load_logs(read_lines(spark, tables), out)
     return stored_rows_for_host(spark, out, host).drop("id")
+
+
+def update_stored_logs_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Apply ``log_updates`` to the stored log table and read it back.
+
+    The table lies at ``output/stored``. It is first filled from ``stored_logs`` if it isn't there yet, so later
+    batches change the same table.
+    """
+    target = f"{output or scratch_path(spark, 'updated-logs')}/stored"
+    columns = ["host", "id", "datetime", "path", "bytes"]
+    if not replaceable.is_replaceable(spark, target):
+        replaceable.create_replaceable(read_table(spark, tables, "stored_logs").select(*columns), target, STORED_KEYS)
+    replaceable.replace_by_key(read_table(spark, tables, "log_updates"), target, ["written"])
+    return replaceable.read_replaceable(spark, target)

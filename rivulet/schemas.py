@@ -32,6 +32,10 @@ EVENTS = ("event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING,
 # Parsed access-log rows, and the stored log table keyed by (host, id).
 PARSED_LOG = "host STRING, datetime TIMESTAMP_NTZ, path STRING, bytes BIGINT"
 STORED_LOG = PARSED_LOG + ", id STRING"
+LOG_UPDATES = STORED_LOG + ", written TIMESTAMP_NTZ"
+
+# Text messages of a broker, each with the topic it was sent to.
+POINT_MESSAGES = "topic STRING, value STRING"
 
 # Page views as space-delimited text: the hour lives in the file name.
 PAGEVIEW_FILE_FIELDS = "language STRING, title STRING, views BIGINT, bytes BIGINT"
@@ -51,6 +55,9 @@ TABLES = {
     "metro_prefixes": METRO_PREFIXES,
     "colours": COLOURS,
     "events": EVENTS,
+    "stored_logs": STORED_LOG,
+    "log_updates": LOG_UPDATES,
+    "point_messages": POINT_MESSAGES,
 }
 
 
