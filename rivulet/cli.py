@@ -1,15 +1,19 @@
 """Run one job from the command line: ``python -m rivulet.cli JOB INPUT OUTPUT``.
 
 INPUT is a folder of parquet tables (``<name>.parquet``), or for ``word_count_text`` a
-folder of text files; OUTPUT is the folder the job writes to. The result is also summarised on standard output as a row count.
+folder of text files and for ``load_raw_files`` a folder of raw files; OUTPUT is the folder the job writes
+to. Further arguments of a job are given as ``--set name=value``, where the value is JSON or plain text, such as
+``--set sources=[4,7]``. The result is also summarised on standard output as a row count.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 
-from rivulet.plans import colour, comments, forecast, graph, logs, pageviews, text, warehouse, weather
+from rivulet.plans import colour, comments, forecast, graph, logs, pageviews, raw, text, visits, warehouse, weather
 from rivulet.session import build_session
+from rivulet.streaming import regression
 
 JOBS = {
     "word_count": text.word_count_job,
@@ -28,6 +32,13 @@ JOBS = {
     "widest_temp_range": weather.widest_temp_range_job,
     "widest_temp_range_sql": weather.widest_temp_range_sql_job,
     "load_logs": logs.load_logs_job,
+    "load_raw_files": raw.load_raw_files_job,
+    "update_stored_logs": logs.update_stored_logs_job,
+    "host_visits": visits.host_visits_job,
+    "link_rank": graph.link_rank_job,
+    "hop_counts_between": graph.hop_counts_between_job,
+    "topic_regression": regression.topic_regression_job,
+    "tmax_backtest": forecast.tmax_backtest_job,
     "log_correlation": logs.log_correlation_job,
     "bfs_distances": graph.bfs_distances_job,
     "bfs_round_snapshots": graph.bfs_round_snapshots_job,
@@ -41,15 +52,26 @@ JOBS = {
 }
 
 
+def setting(text: str) -> tuple[str, object]:
+    """``name=value`` as an argument of a job."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input", help="folder of input parquet tables (or text files)")
     parser.add_argument("output", help="folder for the job's output")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--set", dest="settings", type=setting, action="append", default=[], metavar="NAME=VALUE",
+                        help="another argument of the job, e.g. source=5")
     args = parser.parse_args(argv)
     spark = build_session(f"rivulet-{args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.input, args.output)
+    result = JOBS[args.job](spark, args.input, args.output, **dict(args.settings))
     print(f"{args.job}: {result.count()} rows")
 
 

@@ -16,8 +16,9 @@ from rivulet.functions.logs import log_matches, log_tokens, wall_clock
 from rivulet.operators.moments import pearson
 from rivulet.session import scratch_path
 from rivulet.sources import replaceable
+from rivulet.sources.files import write_parallelism
 from rivulet.sources.keyed import append_keyed, append_stream_keyed, read_keyed
-from rivulet.sources.tables import read_table, spread, stream_parquet
+from rivulet.sources.tables import read_table, stream_parquet
 
 STORED_KEYS = ["host", "id"]
 
@@ -116,12 +117,14 @@ def logs_for_host(lines: DataFrame, host: str, col: str = "line") -> DataFrame:
 
 def load_logs(lines: DataFrame, target: str | None, files: int | None = None, fmt: str = "parquet",
               options: Mapping[str, str] | None = None) -> None:
-    """Parse, give ids, append to the keyed table: one file per split of the input, or ``files``.
+    """Parse, give ids, append to the keyed table, with the rows spread evenly over its files.
+
+    There is one file per core or split of the input, whichever are more, or ``files``.
 
     Ids are drawn after any redistribution, in the writing stage, so a retried task
     simply writes a fresh attempt that the commit protocol keeps or discards whole.
     """
-    parsed = spread(parse_access_log(lines), files)
+    parsed = parse_access_log(lines).repartition(files or write_parallelism(lines))
     append_keyed(with_ids(parsed), target, STORED_KEYS, fmt=fmt, options=options)
 
 

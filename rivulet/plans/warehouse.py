@@ -8,8 +8,6 @@ restaurant is summed inside each task instead of skewing a shuffle join.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +17,15 @@ from rivulet.functions.tags import ascii_lower, parse_tags, tag
 from rivulet.operators.broadcast import broadcast_if_small
 from rivulet.operators.quantiles import middle_values
 from rivulet.operators.salting import salted_join
-from rivulet.session import scratch_path
-from rivulet.sources.files import write_parallelism
-from rivulet.sources.tables import read_table
+from rivulet.session import checkpoint_root, scratch_path
+from rivulet.sources.files import files_state, write_parallelism
+from rivulet.sources.tables import read_table, table_path
 
 WAREHOUSE_TABLES = ["amenities", "customers", "paymentmethods", "purchases", "metro_prefixes"]
 TAG_FIELDS = ["cuisine", "opening_hours", "takeaway", "website", "wheelchair", "description"]
 METRO_VIEW = "metro_customers"
 WAREHOUSE_DATABASE = "rivulet_warehouse"
+EXTERNAL_DATABASE = "rivulet_external"
 
 # Rounded mean of DECIMAL(7,2) amounts in DuckDB, exact: integer cents, half up.
 _MEAN2 = ("CASE WHEN count({a}) > 0 THEN CAST(CAST(sign(sum(CAST({a} * 100 AS HUGEINT))) * "
@@ -326,6 +325,25 @@ def daily_average_spend(purchases: DataFrame, month: int = 8, days: tuple[int, i
     return _mean_by(_per_key_totals(kept, ["pdate"]), ["pdate"]).orderBy("pdate")
 
 
+PURCHASE_COLUMNS = ["purchid", "custid", "pmid", "amenid", "amount", "pdate"]
+
+
+def _dealt_by_date(purchases: DataFrame) -> DataFrame:
+    """Purchases in runs of dates, one for each writing task."""
+    placed = purchases.select(*PURCHASE_COLUMNS, F.monotonically_increasing_id().alias("__pos"))
+    return placed.repartitionByRange(write_parallelism(purchases), "pdate", "purchid", "__pos").drop("__pos")
+
+
+def replace_purchase_days(purchases: DataFrame, table: str) -> None:
+    """Load ``purchases`` into the external ``table`` of :func:`partitioned_purchases`, date by date.
+
+    Each date in the load replaces the stored purchases of that date, and new dates become partitions. The table
+    overwrites only the folders that a load writes to, so the files of all other dates stay as they are. An
+    empty load changes nothing.
+    """
+    _dealt_by_date(purchases).write.mode("overwrite").insertInto(table)
+
+
 def partitioned_purchases(spark: SparkSession, purchases: DataFrame, location: str,
                           table: str) -> DataFrame:
     """Write purchases as CSV in one folder per date and register an external table.
@@ -334,16 +352,13 @@ def partitioned_purchases(spark: SparkSession, purchases: DataFrame, location: s
     contiguous run of dates, so folders get few files, and a very busy date, or a large
     group of copies of one purchase, is split across tasks.
     """
-    cols = ["purchid", "custid", "pmid", "amenid", "amount", "pdate"]
-    ranged = purchases.select(*cols, F.monotonically_increasing_id().alias("__pos"))
-    (ranged.repartitionByRange(write_parallelism(purchases), "pdate", "purchid", "__pos")
-           .drop("__pos").write.partitionBy("pdate").csv(location))
+    _dealt_by_date(purchases).write.partitionBy("pdate").csv(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"""CREATE TABLE {table} (purchid STRING, custid STRING, pmid STRING,
                   amenid STRING, amount DECIMAL(7,2), pdate DATE)
-                  USING csv PARTITIONED BY (pdate) LOCATION '{location}'""")
+                  USING csv OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (pdate) LOCATION '{location}'""")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return spark.table(table).select(*cols)
+    return spark.table(table).select(*PURCHASE_COLUMNS)
 
 
 def read_amenities_json(spark: SparkSession, path: str, tag_fields: list[str] | None = None) -> DataFrame:
@@ -376,11 +391,10 @@ def read_amenities_struct(amenities: DataFrame, fields: list[str] = TAG_FIELDS)
 
 # ---------------------------------------------------------------- jobs
 
-def _db(spark: SparkSession, output: str | None) -> tuple[str, str]:
-    """A new database stored under ``output/db``, and the output folder itself."""
-    out = output or scratch_path(spark, "warehouse")
-    name = f"rivulet_warehouse_{uuid.uuid4().hex[:12]}"
-    return warehouse_database(spark, name, f"{out}/db"), out
+def external_purchases_table(spark: SparkSession, tables: str) -> str:
+    """The catalog name of the external table over the purchases in ``tables``, as the file is now."""
+    database = warehouse_database(spark, EXTERNAL_DATABASE, f"{checkpoint_root(spark)}/{EXTERNAL_DATABASE}")
+    return f"{database}.purchases_{files_state(spark, table_path(tables, 'purchases'))}"
 
 
 def load_warehouse_tables_job(spark: SparkSession, tables: str, output: str | None = None,
@@ -434,16 +448,22 @@ def daily_average_spend_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def partitioned_purchases_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    db, out = _db(spark, output)
+    """Write the dated folders below ``output``; the table over them replaces an earlier one of the same purchases."""
+    out = output or scratch_path(spark, "warehouse")
     return partitioned_purchases(spark, read(spark, tables, "purchases"), f"{out}/purchases",
-                                 f"{db}.purchases_by_date")
+                                 external_purchases_table(spark, tables))
 
 
 def daily_average_spend_external_job(spark: SparkSession, tables: str,
                                      output: str | None = None) -> DataFrame:
-    """Daily means answered from the external table; only August days 1-5 folders are read."""
-    external = partitioned_purchases_job(spark, tables, output)
-    return daily_average_spend(external)
+    """Daily means answered from the external table; only August days 1-5 folders are read.
+
+    The table is made first if the catalog has none of these purchases, or if ``output`` asks for new files.
+    """
+    table = external_purchases_table(spark, tables)
+    if output or not spark.catalog.tableExists(table):
+        partitioned_purchases_job(spark, tables, output)
+    return daily_average_spend(spark.table(table).select(*PURCHASE_COLUMNS))
 
 
 def read_amenities_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from rivulet.sources.files import path_exists
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -92,15 +94,9 @@ def remember_model(spark: SparkSession, key: tuple, path: str) -> str:
 
 
 def saved_model(spark: SparkSession, key: tuple, train) -> str:
-    """Path of the model this session saved under ``key``, if it still loads; otherwise
+    """Path of the model this session saved under ``key``, if it is still there; otherwise
     ``train()`` is called, and must save a model and return its path."""
-    from pyspark.ml import PipelineModel
-
     path = _SAVED_MODELS.get((spark.sparkContext.applicationId, *key))
-    if path is not None:
-        try:
-            PipelineModel.load(path)
-            return path
-        except Exception:
-            pass
+    if path is not None and path_exists(spark, path):
+        return path
     return remember_model(spark, key, train())

@@ -7,6 +7,7 @@ given ``mode="overwrite"`` (replace) or ``mode="append"``; compression is chosen
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,13 +77,32 @@ def write_json(df: DataFrame, path: str, compression: str | None = None,
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists",
               partition_by: Sequence[str] = ()) -> None:
-    """Write CSV, headerless by default."""
-    writer = df.write.mode(mode).option("header", str(header).lower())
+    """Write CSV, headerless by default. White space around values is kept."""
+    writer = (df.write.mode(mode).option("header", str(header).lower())
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` and its file system, which may be a local disk or any store that Spark reaches."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where, store = file_system(spark, path)
+    return store.exists(where)
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at ``path``, which changes when they do."""
+    where, store = file_system(spark, path)
+    found = sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in store.listStatus(where))
+    return md5(f"{path}|{'|'.join(found)}".encode()).hexdigest()[:16]
+
+
 def write_parallelism(df: DataFrame, scan: bool = True) -> int:
     """Tasks for a range-partitioned step: at least one per core and at least the
     session's shuffle partitions; for a plain file scan (``scan=True``) also never fewer

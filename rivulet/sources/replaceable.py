@@ -17,20 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.merge import latest_by_key, upsert_by_key
+from rivulet.sources.files import file_system
 
 BUCKET = "__bucket"
 _VERSIONS = "_versions"
 
 
-def _path(spark: SparkSession, path: str):
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _publish(spark: SparkSession, target: str, number: int, version: dict) -> None:
     """Write the version file under another name, then give it its own."""
-    draft, store = _path(spark, f"{target}/{_VERSIONS}/.{uuid.uuid4().hex}")
-    final, _ = _path(spark, f"{target}/{_VERSIONS}/{number:09d}.json")
+    draft, store = file_system(spark, f"{target}/{_VERSIONS}/.{uuid.uuid4().hex}")
+    final, _ = file_system(spark, f"{target}/{_VERSIONS}/{number:09d}.json")
     out = store.create(draft, False)
     out.write(bytearray(json.dumps(version).encode()))
     out.close()
@@ -39,7 +35,7 @@ def _publish(spark: SparkSession, target: str, number: int, version: dict) -> No
 
 
 def _current(spark: SparkSession, target: str) -> tuple[int, dict]:
-    folder, store = _path(spark, f"{target}/{_VERSIONS}")
+    folder, store = file_system(spark, f"{target}/{_VERSIONS}")
     names = [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
     numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith(".")]
     if not numbers:
@@ -73,7 +69,7 @@ def _buckets_of(written: DataFrame) -> list[int]:
 
 def is_replaceable(spark: SparkSession, target: str) -> bool:
     """Whether a replaceable table lies at ``target``."""
-    folder, store = _path(spark, f"{target}/{_VERSIONS}")
+    folder, store = file_system(spark, f"{target}/{_VERSIONS}")
     return store.exists(folder) and any(f.getPath().getName().endswith(".json") for f in store.listStatus(folder))
 
 

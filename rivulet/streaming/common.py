@@ -37,22 +37,19 @@ def complete_to_table(result: DataFrame, path: str, checkpoint: str,
 
     The result is written by the executors, so it never has to fit on the Spark driver.
     Replaying a batch after a failure rewrites the same result, so the table ends right.
-    ``console`` also prints every updated result.
+    ``console`` also prints the first rows of every updated result.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
+        if console:
+            print(f"Batch {batch_id}")
+            batch.sparkSession.read.schema(result.schema).parquet(path).show(truncate=False)
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if wait_seconds is None else writer
     query = writer.start()
-    printer = None
-    if console:
-        printer = (result.writeStream.outputMode("complete").format("console")
-                   .option("checkpointLocation", checkpoint + "-console").start())
     finish(query, stop_after_batches, wait_seconds=wait_seconds)
-    if printer is not None:
-        printer.stop()
     return result.sparkSession.read.schema(result.schema).parquet(path)
 
 

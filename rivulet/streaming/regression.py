@@ -7,10 +7,13 @@ numbers are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.moments import line_from_sums, regression_sums
+from rivulet.sources.tables import stream_table
 from rivulet.streaming.common import complete_to_table, scratch
 
 
@@ -38,12 +41,64 @@ def file_messages(spark: SparkSession, source: str,
     return reader.text(source)
 
 
-def broker_messages(spark: SparkSession, servers: str, topic: str,
+def broker_messages(spark: SparkSession, servers: str, topics: Sequence[str],
                     starting_offsets: str = "earliest") -> DataFrame:
-    """A stream of message values from a Kafka topic (needs Spark's Kafka connector)."""
+    """A stream of (topic, value) from Kafka topics (needs Spark's Kafka connector)."""
     return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
-            .select(F.col("value").cast("string").alias("value")))
+            .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets).load()
+            .select("topic", F.col("value").cast("string").alias("value")))
+
+
+DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+# Reference SQL (DuckDB) for the line of every topic.
+LINE_PER_TOPIC_SQL = r"""
+WITH m AS (SELECT topic, split_part(value, ' ', 1) AS a, split_part(value, ' ', 2) AS b FROM point_messages),
+p AS (SELECT topic, CASE WHEN regexp_full_match(a, '{d}') AND regexp_full_match(b, '{d}') THEN TRY_CAST(a AS DOUBLE) END AS x,
+             TRY_CAST(b AS DOUBLE) AS y FROM m),
+s AS (SELECT topic, count(x) AS n, regr_slope(y, x) AS slope, avg(x) FILTER (x IS NOT NULL) AS mx, avg(y) FILTER (x IS NOT NULL) AS my,
+             min(x) < max(x) AS spread FROM p GROUP BY topic)
+SELECT topic, n, CASE WHEN spread THEN my - slope * mx END AS alpha, CASE WHEN spread THEN slope END AS beta FROM s
+""".replace("{d}", DECIMAL[2:-2])
+
+
+def topic_points(messages: DataFrame) -> DataFrame:
+    """(topic, x, y) for each message; x and y are NULL unless the first two pieces are finite decimal numbers.
+
+    A message is cut at every single space.
+    """
+    pieces = F.split("value", " ")
+    number = lambda i: F.when(F.get(pieces, F.lit(i)).rlike(DECIMAL), F.get(pieces, F.lit(i)).try_cast("double"))
+    read = messages.select("topic", number(0).alias("x"), number(1).alias("y"))
+    point = (F.abs("x") < float("inf")) & (F.abs("y") < float("inf"))
+    return read.select("topic", *[F.when(point, F.col(c)).alias(c) for c in ("x", "y")])
+
+
+def topic_lines(messages: DataFrame) -> DataFrame:
+    """(topic, n, alpha, beta): the least-squares line through the points of each topic, also on a stream.
+
+    Means and central moments are kept and merged, not plain sums, which cancel out where nearly all x are equal. Topics
+    without points, or with equal x only, keep their row, with alpha and beta NULL.
+    """
+    x, y = F.col("x"), F.col("y")
+    sums = topic_points(messages).groupBy("topic").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"), F.covar_pop(x, y).alias("cov"),
+        F.var_pop("x").alias("var"), (F.min("x") < F.max("x")).alias("spread"))
+    beta = F.when(F.col("spread"), F.try_divide("cov", "var"))
+    return sums.select("topic", "n", (F.col("my") - beta * F.col("mx")).alias("alpha"), beta.alias("beta"))
+
+
+def topic_regression_job(spark: SparkSession, tables: str, output: str | None = None, servers: str | None = None,
+                         topics: Sequence[str] = (), max_files: int | None = None, stop_after_batches: int | None = None,
+                         wait_seconds: float | None = None, console: bool = False) -> DataFrame:
+    """The line of every topic, rewritten at ``output/lines`` after each batch of messages.
+
+    Messages come from the table ``point_messages``, or from ``topics`` of the broker at ``servers`` when
+    given; there, ``wait_seconds`` says how long to listen. Started again with the same ``output``, the job goes on where it stopped.
+    """
+    out = output or scratch(spark, "topic-regression")
+    messages = broker_messages(spark, servers, topics) if servers else stream_table(spark, tables, "point_messages", max_files)
+    return complete_to_table(topic_lines(messages), f"{out}/lines", f"{out}/_checkpoint", stop_after_batches, wait_seconds, console)
 
 
 def running_line(messages: DataFrame, checkpoint: str, stop_after_batches: int | None = None,
