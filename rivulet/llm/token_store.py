@@ -172,50 +172,46 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
     placed.mapInArrow(run, SHARD_DDL).write.option("compression", "zstd").parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def checksum(ids: np.ndarray) -> int:
+    """The unsigned crc32 of ids as little-endian unsigned 32-bit integers."""
+    return zlib.crc32(ids.astype("<u4").tobytes())
+
+
+def read_tokens(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """One row per document of a token store: doc_id, ``start`` (the ids of all documents
-    before it), ``n_tokens`` and ``ids``, read back from the bit planes."""
+    before it), ``n_tokens`` and ``ids``, read back from the bit planes.
+
+    With ``checksums``, ``ids_crc32`` takes the place of ``ids``. It is worked out where a shard is
+    unpacked, so no ids leave the task.
+    """
     shards = spark.read.schema(SHARD_DDL).parquet(path)
     # One small row per shard: a million ids each, so even a huge corpus has few of them.
     sizes = shards.select("part", "shard", "n_tokens")
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", "shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
+    column, kind, of = ("ids_crc32", "long", checksum) if checksums else ("ids", "array<int>", lambda ids: ids.astype(np.int32))
 
     def make():
         def work(rows: list[dict]) -> list[dict]:
             out = []
             for row in rows:
-                ids, at = WaveletMatrix.from_bytes(row["planes"]).to_ids().astype(np.int32), 0
+                ids, at = WaveletMatrix.from_bytes(row["planes"]).to_ids(), 0
                 for doc_id, n in zip(row["doc_ids"], row["lengths"]):
                     out.append({"part": row["part"], "shard": row["shard"], "doc_id": doc_id,
-                                "offset": at, "n_tokens": n, "ids": ids[at:at + n]})
+                                "offset": at, "n_tokens": n, column: of(ids[at:at + n])})
                     at += n
             return out
 
         return work
 
-    ddl = "part int, shard int, doc_id long, offset long, n_tokens long, ids array<int>"
+    ddl = f"part int, shard int, doc_id long, offset long, n_tokens long, {column} {kind}"
     starts, _ = broadcast_if_small(starts)
     return (map_rows(shards, make, ddl, rows_at_once=1).join(starts, ["part", "shard"])
-            .select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids"))
+            .select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", column))
 
 
 def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Write the token store of ``documents`` and return each document's place and checksum."""
     path = scratch_path(spark, "token-store")
     write_tokens(read_documents(spark, tables), path, byte_bpe_path())
-    return with_checksums(read_tokens(spark, path))
-
-
-def with_checksums(tokens: DataFrame) -> DataFrame:
-    """Replace ``ids`` by the crc32 of the ids as little-endian unsigned 32-bit integers."""
-    def run(batches):
-        for batch in batches:
-            ids = batch["ids"]
-            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
-            sums = [zlib.crc32(values[a:b].tobytes()) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["start"], batch["n_tokens"], pa.array(sums, pa.int64())],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return tokens.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_tokens(spark, path, checksums=True)

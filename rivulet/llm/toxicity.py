@@ -148,9 +148,9 @@ class KneserNey(dict):
         return found
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= 500_000:
+        if len(self) >= 100_000:
             self.clear()
-        if len(self.sequences) >= 1_000_000:
+        if len(self.sequences) >= 400_000:
             self.sequences.clear()
         text, sequences, total = f"^{word}$", self.sequences, 0.0
         for end in range(2, len(text) + 1):
@@ -191,8 +191,12 @@ def fit_models(rows: DataFrame) -> KneserNey:
 
 
 def with_features(docs: DataFrame, models, column: str = "text") -> DataFrame:
-    """Replace the text by ``features``; ``models`` is a broadcast :class:`KneserNey`."""
-    kept = [f for f in docs.schema if f.name not in (column, "features")]
+    """Replace the text by ``features``; ``models`` is a broadcast :class:`KneserNey`.
+
+    A text inside a struct, ``column`` being ``struct.field``, is read from there, and the struct stays.
+    """
+    source, _, field = column.partition(".")
+    kept = [f for f in docs.schema if f.name != "features" and (field or f.name != source)]
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,11 +204,12 @@ def with_features(docs: DataFrame, models, column: str = "text") -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 some = batch.slice(at, 1024)
-                found = pa.array(own.features(some[column]), pa.list_(pa.float64()))
+                texts = pc.struct_field(some[source], field) if field else some[source]
+                found = pa.array(own.features(texts), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([*(some[n] for n in names), found],
                                                  names=[*names, "features"])
 
-    return docs.select(*names, column).mapInArrow(run, StructType([*kept, StructField("features", ArrayType(DoubleType()))]))
+    return docs.select(*names, *([] if field else [source])).mapInArrow(run, StructType([*kept, StructField("features", ArrayType(DoubleType()))]))
 
 
 def fold_of(doc_id: Column) -> Column:
@@ -242,8 +247,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "text") ->
 
 def without_toxic_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text scores 0.5 or more; the others stay as they are."""
-    carried = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    return score_toxicity(carried, labels).where("predicted = 0").select("row.*")
+    carried = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    return score_toxicity(carried, labels, "row.text").where("predicted = 0").select("row.*")
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
