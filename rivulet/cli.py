@@ -11,7 +11,8 @@ from __future__ import annotations
 import argparse
 import json
 
-from rivulet.plans import colour, comments, forecast, graph, logs, pageviews, raw, text, visits, warehouse, weather
+from rivulet.plans import (checked, colour, comments, forecast, graph, logs, pageviews, raw, text, trends, visits,
+                           warehouse, weather)
 from rivulet.session import build_session
 from rivulet.streaming import regression
 
@@ -32,6 +33,9 @@ JOBS = {
     "widest_temp_range": weather.widest_temp_range_job,
     "widest_temp_range_sql": weather.widest_temp_range_sql_job,
     "load_logs": logs.load_logs_job,
+    "trending_articles": trends.trending_articles_job,
+    "group_keywords": trends.group_keywords_job,
+    "load_checked_warehouse": checked.load_checked_warehouse_job,
     "load_raw_files": raw.load_raw_files_job,
     "update_stored_logs": logs.update_stored_logs_job,
     "host_visits": visits.host_visits_job,

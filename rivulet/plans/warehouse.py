@@ -8,6 +8,8 @@ restaurant is summed inside each task instead of skewing a shuffle join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,14 +220,17 @@ def key_violations(amenities: DataFrame, customers: DataFrame, paymentmethods: D
 
 # ---------------------------------------------------------------- reports
 
-def flag_metro_customers(customers: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """(custid, in_vancouver): 1 when the postal code's first three characters are listed."""
+def flag_metro_customers(customers: DataFrame, prefixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """(custid, in_vancouver): 1 when the postal code's first three characters are listed.
+
+    Customer columns in ``carry`` are kept as well.
+    """
     listed, small = broadcast_if_small(prefixes.select(F.col("pcprefix").alias("__prefix"),
                                                        F.col("pcprefix")).distinct())
-    keyed = customers.select("custid", F.substring("postalcode", 1, 3).alias("__prefix"))
+    keyed = customers.select("custid", *carry, F.substring("postalcode", 1, 3).alias("__prefix"))
     joined = (keyed.join(listed, "__prefix", "left") if small
               else salted_join(keyed, listed, ["__prefix"], how="left"))
-    return joined.select("custid", F.when(F.col("pcprefix").isNotNull(), 1).otherwise(0)
+    return joined.select("custid", *carry, F.when(F.col("pcprefix").isNotNull(), 1).otherwise(0)
                          .cast("int").alias("in_vancouver"))
 
 
@@ -249,8 +254,7 @@ def spend_by_payment_type(purchases: DataFrame, methods: DataFrame, customers: D
 
 
 def _segments(customers: DataFrame, prefixes: DataFrame, province: str) -> DataFrame:
-    flags = flag_metro_customers(customers, prefixes)
-    joined = customers.select("custid", "province").join(flags, "custid")
+    joined = flag_metro_customers(customers, prefixes, ["province"])
     bc = F.when((F.col("province") == province) & (F.col("in_vancouver") == 0), 1).otherwise(0)
     return joined.select("custid", F.col("in_vancouver").alias("from_van"),
                          bc.cast("int").alias("from_bc_non_van"))

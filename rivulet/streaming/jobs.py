@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.broadcast import materialize
 from rivulet.operators.moments import pearson
 from rivulet.plans import comments, logs, pageviews, weather
 from rivulet.plans.text import word_counts
 from rivulet.sources.keyed import append_stream_keyed
+from rivulet.sources.replaceable import create_replaceable, is_replaceable, read_replaceable, replace_by_key
 from rivulet.sources.tables import stream_table
-from rivulet.streaming.common import append_files, complete_to_table, scratch
+from rivulet.streaming.common import append_files, complete_to_table, finish, scratch
 
 
 def stream_word_count(spark: SparkSession, tables: str, output: str | None = None,
@@ -100,3 +102,37 @@ def stream_hourly_max_views(spark: SparkSession, tables: str, output: str | None
     out = output or scratch(spark, "stream-hourly-max")
     stream = stream_table(spark, tables, "pagecounts", max_files)
     return complete_to_table(pageviews.hourly_max_views(stream), f"{out}/maxima", f"{out}/_checkpoint")
+
+
+# Reference SQL (DuckDB) for the traffic of each clock hour.
+TRAFFIC_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', datetime) AS hour, count(*) AS requests, count(DISTINCT host) AS hosts, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({logs.PARSED_LOG_ROWS_SQL}) WHERE datetime IS NOT NULL GROUP BY ALL
+"""
+
+
+def hourly_traffic(per_host: DataFrame) -> DataFrame:
+    """(hour, requests, hosts, total_bytes) from the totals of each hour and host."""
+    return per_host.groupBy("hour").agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("hosts"),
+                                        F.sum("total_bytes").alias("total_bytes"))
+
+
+def stream_hourly_traffic(spark: SparkSession, tables: str, output: str | None = None, max_files: int | None = None,
+                          stop_after_batches: int | None = None) -> DataFrame:
+    """Requests, different hosts and bytes of every hour while log lines arrive, however late.
+
+    The stream keeps one row for each hour and host, so hosts are counted exactly and a busy host is one row. Each batch
+    sends on only the rows it changed; they replace the stored ones of the same hour and host, and the hours are added up from the table.
+    Started again with the same ``output``, the job goes on where it stopped.
+    """
+    out = output or scratch(spark, "stream-hourly-traffic")
+    target, keys = f"{out}/hosts", ["hour", "host"]
+    parsed = logs.parse_access_log(stream_table(spark, tables, "access_lines", max_files)).where(F.col("datetime").isNotNull())
+    per_host = parsed.groupBy(F.date_trunc("hour", "datetime").cast("timestamp_ntz").alias("hour"), "host").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"))
+    if not is_replaceable(spark, target):
+        create_replaceable(spark.createDataFrame([], per_host.schema), target, keys)
+    query = (per_host.writeStream.outputMode("update").foreachBatch(lambda batch, _: replace_by_key(materialize(batch), target))
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    finish(query, stop_after_batches)
+    return hourly_traffic(read_replaceable(spark, target))

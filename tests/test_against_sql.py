@@ -5,7 +5,7 @@ Run on the small tables with nulls, repeats and repeated keys, and on the smalle
 
 import pytest
 
-from rivulet.plans import colour, comments, forecast, graph, logs, pageviews, text, warehouse, weather
+from rivulet.plans import checked, colour, comments, forecast, graph, logs, pageviews, text, trends, warehouse, weather
 from rivulet.streaming import jobs as streams
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -55,6 +55,10 @@ CASES = [
     (colour.rgb_to_lab_job, colour.COLOURS_IN_LAB_SQL),
     (colour.rgb_to_hsv_job, colour.COLOURS_IN_HSV_SQL),
     (forecast.tmax_features_job, forecast.PREVIOUS_DAY_FEATURES_SQL),
+    (trends.trending_articles_job, trends.GROWING_ARTICLES_PER_DAY_SQL),
+    (trends.group_keywords_job, trends.TELLING_WORDS_PER_GROUP_SQL),
+    (checked.load_checked_warehouse_job, checked.ROWS_SET_ASIDE_SQL),
+    (streams.stream_hourly_traffic, streams.TRAFFIC_PER_HOUR_SQL),
     (streams.stream_word_count, text.WORD_FREQUENCIES_SQL),
     (streams.stream_group_average, comments.MEAN_SCORE_PER_GROUP_SQL),
     (streams.stream_split_by_score, comments.SCORE_BUCKETS_SQL),
