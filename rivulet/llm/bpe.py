@@ -45,7 +45,7 @@ class ForcedBoundaryEncoder:
     ``cached`` bounds the two caches, and with them the memory of a task.
     """
 
-    def __init__(self, path: str, cached: int = 500_000):
+    def __init__(self, path: str, cached: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         letters = byte_letters()

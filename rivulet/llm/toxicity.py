@@ -150,7 +150,7 @@ class KneserNey(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= 100_000:
             self.clear()
-        if len(self.sequences) >= 400_000:
+        if len(self.sequences) >= 300_000:
             self.sequences.clear()
         text, sequences, total = f"^{word}$", self.sequences, 0.0
         for end in range(2, len(text) + 1):
