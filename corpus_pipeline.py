@@ -14,13 +14,28 @@ from rivulet.llm.texts import read_documents
 from rivulet.operators.broadcast import materialize
 
 
+TEXTS_AT_ONCE = 500
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand at most TEXTS_AT_ONCE rows at a time to Python, for the rest of the session.
+
+    Spark's usual 10,000 are too many for whole texts: a task would hold several copies of them.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_ONCE:
+        spark.conf.set(setting, str(TEXTS_AT_ONCE))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models, fitted on ``labels``, don't reject."""
+    bound_batches(spark)
     return toxicity.without_toxic_texts(docs, read_documents(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
+    bound_batches(spark)
     return near_duplicates.one_of_each_class(docs)
 
 
@@ -31,11 +46,13 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets replaced and their length brought up to date."""
+    bound_batches(spark)
     return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document."""
+    bound_batches(spark)
     coded = bpe.encode_texts(docs, bpe.byte_bpe_path())
     return coded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
