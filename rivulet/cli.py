@@ -11,8 +11,8 @@ from __future__ import annotations
 import argparse
 import json
 
-from rivulet.plans import (checked, colour, comments, forecast, graph, logs, pageviews, raw, text, trends, visits,
-                           warehouse, weather)
+from rivulet.plans import (checked, colour, comments, forecast, graph, logs, pageviews, raw, reports, text, trends,
+                           visits, warehouse, weather)
 from rivulet.session import build_session
 from rivulet.streaming import regression
 
@@ -47,6 +47,7 @@ JOBS = {
     "bfs_distances": graph.bfs_distances_job,
     "bfs_round_snapshots": graph.bfs_round_snapshots_job,
     "shortest_path": graph.shortest_path_job,
+    "spend_report": reports.spend_report_job,
     "load_warehouse_tables": warehouse.load_warehouse_tables_job,
     "partitioned_purchases": warehouse.partitioned_purchases_job,
     "colour_classifier_rgb": colour.colour_classifier_rgb_job,

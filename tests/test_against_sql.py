@@ -5,7 +5,7 @@ Run on the small tables with nulls, repeats and repeated keys, and on the smalle
 
 import pytest
 
-from rivulet.plans import checked, colour, comments, forecast, graph, logs, pageviews, text, trends, warehouse, weather
+from rivulet.plans import checked, colour, comments, forecast, graph, logs, pageviews, reports, text, trends, warehouse, weather
 from rivulet.streaming import jobs as streams
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -52,6 +52,7 @@ CASES = [
     (warehouse.partitioned_purchases_job, warehouse.PURCHASE_ROWS_SQL),
     (warehouse.read_amenities_job, warehouse.AMENITIES_WITH_TAG_MAP_SQL),
     (warehouse.read_amenities_struct_job, warehouse.AMENITIES_WITH_TAG_FIELDS_SQL),
+    (reports.spend_report_job, reports.SPEND_WITH_SUBTOTALS_SQL),
     (colour.rgb_to_lab_job, colour.COLOURS_IN_LAB_SQL),
     (colour.rgb_to_hsv_job, colour.COLOURS_IN_HSV_SQL),
     (forecast.tmax_features_job, forecast.PREVIOUS_DAY_FEATURES_SQL),
