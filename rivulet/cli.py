@@ -43,6 +43,7 @@ JOBS = {
     "hop_counts_between": graph.hop_counts_between_job,
     "topic_regression": regression.topic_regression_job,
     "tmax_backtest": forecast.tmax_backtest_job,
+    "tune_tmax_model": forecast.tune_tmax_model_job,
     "log_correlation": logs.log_correlation_job,
     "bfs_distances": graph.bfs_distances_job,
     "bfs_round_snapshots": graph.bfs_round_snapshots_job,
