@@ -60,8 +60,12 @@ def store_edges(edges: DataFrame, workdir: str, buckets: int | None = None, name
 
 
 def expand(frontier: DataFrame, stored: DataFrame, carry: list) -> DataFrame:
-    """Join frontier rows (``node`` plus ``carry``) to their out-edges."""
-    salted = frontier.select("*", F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1))).alias("salt"))
+    """Join frontier rows (``node`` plus ``carry``) to their out-edges.
+
+    The frontier is always shuffled. Its copies for each salt compress so well that a frontier far too large
+    for the driver would otherwise pass for one to broadcast.
+    """
+    salted = frontier.select("*", F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1))).alias("salt")).hint("merge")
     return salted.join(stored, (salted["node"] == stored["src"]) & (salted["salt"] == stored["salt"])) \
                  .select(stored["src"], stored["dst"], *[salted[c] for c in carry])
 

@@ -131,6 +131,17 @@ def test_ranks_are_close_to_the_exact_solution(spark):
     assert set(got) == set(nodes) and all(abs(got[n] / want[n] - 1) < 1e-3 for n in nodes) and abs(sum(got.values()) - 1) < 1e-6
 
 
+def test_no_ranks_are_gathered_on_the_driver(spark):
+    edges = spark.range(300).selectExpr("id AS src", "(id * 7) % 300 AS dst")
+    limit = "spark.sql.maxBroadcastTableSize"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        assert node_ranks(edges, edges.selectExpr("src AS node")).count() == 300
+    finally:
+        spark.conf.set(limit, usual)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_link_ranks_of_the_whole_graph(spark, folder):
     lines = graph.read_links(spark, data_dir(folder))
