@@ -15,6 +15,8 @@ from rivulet.operators.broadcast import materialize
 
 
 TEXTS_AT_ONCE = 500
+#: Encoded pieces that a Python worker keeps. It holds them while other stages run on the next documents.
+CACHED_PIECES = 100_000
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -53,7 +55,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document."""
     bound_batches(spark)
-    coded = bpe.encode_texts(docs, bpe.byte_bpe_path())
+    coded = bpe.encode_texts(docs, bpe.byte_bpe_path(), cached=CACHED_PIECES)
     return coded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 

@@ -31,6 +31,9 @@ SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 NO_SPACE = "\ud800"
 UNCOMMON = re.compile("[^\t-\r -~¡-±´-¸º»¿-ɏ‐-‧]")
 
+#: How many pieces and fragments a Python worker keeps, about 160 bytes each.
+CACHED = 500_000
+
 
 def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in a byte-level vocabulary."""
@@ -45,7 +48,7 @@ class ForcedBoundaryEncoder:
     ``cached`` bounds the two caches, and with them the memory of a task.
     """
 
-    def __init__(self, path: str, cached: int = 500_000):
+    def __init__(self, path: str, cached: int = CACHED):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         letters = byte_letters()
@@ -132,9 +135,9 @@ class ForcedBoundaryEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def shared_encoder(path: str) -> ForcedBoundaryEncoder:
+def shared_encoder(path: str, cached: int = CACHED) -> ForcedBoundaryEncoder:
     """One encoder for all tasks of a Python worker, so that its caches stay warm."""
-    return ForcedBoundaryEncoder(path)
+    return ForcedBoundaryEncoder(path, cached)
 
 
 def byte_bpe_path(folder: str | None = None) -> str:
@@ -142,16 +145,17 @@ def byte_bpe_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, column: str = "text", cached: int = CACHED) -> DataFrame:
     """Add ``ids`` (array of token ids) and ``decoded`` (the text made from them) to ``docs``.
 
     Null and empty texts have no ids and decode to the empty text. Columns of ``docs`` named
-    ``ids`` or ``decoded`` are replaced. Repeated rows are encoded one by one.
+    ``ids`` or ``decoded`` are replaced. Repeated rows are encoded one by one. Python workers outlive
+    the job, and so do their caches; a smaller ``cached`` leaves more memory to what runs next.
     """
     kept = [c for c in docs.columns if c.lower() not in ("ids", "decoded")]
 
     def make():
-        encoder = shared_encoder(tokenizer)
+        encoder = shared_encoder(tokenizer, cached)
 
         def work(rows: list[dict]) -> list[dict]:
             for row, ids in zip(rows, encoder.encode_all([r[column] or "" for r in rows])):
