@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 import regex
@@ -26,7 +27,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: The same split for texts of common characters only, for which ``re`` has the same classes.
 COMMON_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: A space between two spaces: there, the words of the pattern depend on more than their own text.
-SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
+SPACE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 #: A lone surrogate, which no text holds.
 NO_SPACE = "\ud800"
 UNCOMMON = re.compile("[^\t-\r -~¡-±´-¸º»¿-ɏ‐-‧]")
@@ -76,31 +77,36 @@ class ForcedBoundaryEncoder:
         self.by_piece: dict[str, bytes] = {NO_SPACE: b""}
         self.by_fragment: dict[str, bytes] = {}
 
-    def cuts(self, data: np.ndarray) -> np.ndarray:
-        """The forced boundaries of ``data``: positions whose byte no token joins to the last."""
-        return np.flatnonzero(~self.joined[data[:-1], data[1:]]) + 1
-
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces fragment by fragment and keep their ids."""
+        # Pieces are split into words together, except those that another piece beside them would change.
+        alone = {p for p in pieces if p[-1:] == NO_SPACE or not p[-1:].strip()}
+        pieces = [p for p in pieces if p not in alone] + list(alone)
         whole = [p[:-1] if p[-1:] == NO_SPACE else " " + p for p in pieces]
-        split = (WORDS if UNCOMMON.search("".join(whole)) else COMMON_WORDS).findall
-        words = [split(p) for p in whole]
-        coded = [w.encode() for ws in words for w in ws]
-        data, ends = b"".join(coded), np.cumsum([len(w) for w in coded])
-        cuts = np.union1d(self.cuts(np.frombuffer(data, np.uint8)), ends)
-        letters = data.decode("latin-1").translate(self.to_letters)
-        at = cuts.tolist()
+        text = "".join(whole)
+        split = (WORDS if UNCOMMON.search(text) else COMMON_WORDS).findall
+        words = split("".join(whole[:len(whole) - len(alone)]))
+        for piece in whole[len(whole) - len(alone):]:
+            words += split(piece)
+        raw = text.encode()
+        data = np.frombuffer(raw, np.uint8)
+        # Where each character starts in the bytes, and where the last one ends.
+        places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        cut = np.append(~self.joined[data[:-1], data[1:]], True)
+        cut[places[np.cumsum([len(w) for w in words])] - 1] = True
+        cuts = np.flatnonzero(cut) + 1
+        letters, at = raw.decode("latin-1"), cuts.tolist()
         fragments = [letters[a:b] for a, b in zip([0, *at], at)]
-        known, tokenize = self.by_fragment, self.model.tokenize
+        known, tokenize, to_letters = self.by_fragment, self.model.tokenize, self.to_letters
         if len(known) >= self.limit:
             known.clear()
         for fragment in set(fragments).difference(known):
-            known[fragment] = np.array([t.id for t in tokenize(fragment)], np.uint32).tobytes()
-        last = 0
-        piece_ends = ends[np.cumsum([len(ws) for ws in words]) - 1]
-        for piece, end in zip(pieces, (np.searchsorted(cuts, piece_ends) + 1).tolist()):
-            self.by_piece[piece] = b"".join(map(known.__getitem__, fragments[last:end]))
-            last = end
+            known[fragment] = array("I", [t.id for t in tokenize(fragment.translate(to_letters))]).tobytes()
+        ids = [known[f] for f in fragments]
+        id_ends = np.cumsum([len(i) for i in ids])
+        piece_ends = id_ends[np.searchsorted(cuts, places[np.cumsum([len(w) for w in whole])])].tolist()
+        coded = b"".join(ids)
+        self.by_piece.update(zip(pieces, [coded[a:b] for a, b in zip([0, *piece_ends], piece_ends)]))
 
     def _pieces(self, text: str) -> list[str]:
         """Cut a text at its spaces, which no word of the pattern crosses."""
@@ -118,7 +124,7 @@ class ForcedBoundaryEncoder:
         if len(self.by_piece) >= self.limit:
             self.by_piece.clear()
             self.by_piece[NO_SPACE] = b""
-        fresh = {x for ps in pieces for p in ps if isinstance(p, list) for x in p}.difference(self.by_piece)
+        fresh = set().union(*(p for ps in pieces for p in ps if isinstance(p, list))).difference(self.by_piece)
         if fresh:
             self._learn(list(fresh))
         ids = self.by_piece.__getitem__
