@@ -1,10 +1,11 @@
 """Byte-level BPE by forced boundaries.
 
 A pair of neighbouring bytes that occurs inside no token of the vocabulary can never be
-merged over, so the text may be cut there for certain. Each word of the tokenizer's split
-pattern is cut at all such pairs, the fragments are encoded on their own with the tokenizer's
-merge rules, and the ids are put together again. The result equals the encoding of the whole
-text. Fragments and words repeat, so most of them come from bounded caches.
+merged over, so the text may be cut there for certain. Texts are cut at all such pairs and
+between the words of the tokenizer's split pattern, the fragments are encoded on their own with
+the tokenizer's merge rules, and the ids are put together again. The result equals the encoding
+of the whole text. Fragments repeat, so each different one of a batch of texts is looked up once,
+and most of them come from a bounded cache.
 """
 
 from __future__ import annotations
@@ -15,25 +16,53 @@ import re
 from array import array
 
 import numpy as np
-import regex
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from rivulet.llm.texts import map_rows, read_documents, spread_scan, whole_text
 
-#: The split pattern of byte-level BPE vocabularies.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: The same split for texts of common characters only, for which ``re`` has the same classes.
-COMMON_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-#: A space between two spaces: there, the words of the pattern depend on more than their own text.
-SPACE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
-#: A lone surrogate, which no text holds.
-NO_SPACE = "\ud800"
-UNCOMMON = re.compile("[^\t-\r -~¡-±´-¸º»¿-ɏ‐-‧]")
-
-#: How many pieces and fragments a Python worker keeps, about 160 bytes each.
-CACHED = 500_000
+#: What a character is to the split pattern of byte-level BPE vocabularies:
+#: 's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+OTHER, LETTER, NUMBER, SPACE, END = range(5)
+SHORT_FORM = re.compile("'(?:[stmd]|re|ve|ll)")
+#: Ends each text of a batch. It is a lone surrogate, which no text holds.
+TEXT_END = "\ud800"
+
+#: How many fragments a Python worker keeps, about 160 bytes each.
+CACHED = 1_000_000
+
+
+@functools.cache
+def character_kinds(planes: int) -> np.ndarray:
+    """The kind of each character of the first planes of Unicode, as the tokenizers library sees it."""
+    kinds = np.full(planes << 16, OTHER, np.uint8)
+    every = "".join("\0" if 0xD800 <= c < 0xE000 else chr(c) for c in range(len(kinds)))
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for _, (start, stop) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(every):
+            kinds[start:stop] = kind
+    kinds[0xD800:0xE000] = END
+    return kinds
+
+
+def word_starts(text: str) -> np.ndarray:
+    """Whether a word of the split pattern starts at each character of texts that end with TEXT_END."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = character_kinds((int(points.max()) >> 16) + 1)[points]
+    starts = kinds == END
+    starts[0] = True
+    starts[1:] |= kinds[1:] != kinds[:-1]
+    # The last white space before a word stands apart from the others, and a blank belongs to the word.
+    last = (kinds[:-1] == SPACE) & (kinds[1:] < SPACE)
+    starts[:-1] |= last
+    starts[1:] &= ~(last & (points[:-1] == ord(" ")))
+    short = np.array([m.span() for m in SHORT_FORM.finditer(text)], np.int64).reshape(-1, 2)
+    short = short[starts[short[:, 0]]]
+    starts[short[:, 0] + 1] = False
+    starts[short[:, 1]] = True
+    return starts
 
 
 def byte_letters() -> dict[int, str]:
@@ -46,7 +75,7 @@ def byte_letters() -> dict[int, str]:
 class ForcedBoundaryEncoder:
     """Encodes texts as the tokenizer in ``path`` does without added special tokens.
 
-    ``cached`` bounds the two caches, and with them the memory of a task.
+    ``cached`` bounds the cache, and with it the memory of a task.
     """
 
     def __init__(self, path: str, cached: int = CACHED):
@@ -56,8 +85,13 @@ class ForcedBoundaryEncoder:
         #: Turns bytes, read as Latin-1, into the letters of the vocabulary.
         self.to_letters = str.maketrans({chr(b): c for b, c in letters.items()})
         added = self.tokenizer.get_added_tokens_decoder()
-        self.special = {t.content: np.uint32(i).tobytes() for i, t in added.items()}
-        self.special_at = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        if len(added) > 2047:
+            raise ValueError(f"{path} has more than 2047 special tokens")
+        #: A lone surrogate stands for each special token while a text is cut.
+        self.special = {t.content: chr(ord(TEXT_END) + k) for k, t in enumerate(added.values(), 1)}
+        self.special_at = re.compile("|".join(map(re.escape, self.special))) if self.special else None
+        self.stand_ins = {self.special[t.content].encode("utf-8", "surrogatepass"): np.uint32(i).tobytes()
+                          for i, t in added.items()} | {TEXT_END.encode("utf-8", "surrogatepass"): b""}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         to_byte = {c: b for b, c in letters.items()}
         self.token_bytes = np.empty(max([*vocabulary.values(), *added]) + 1, dtype=object)
@@ -66,70 +100,57 @@ class ForcedBoundaryEncoder:
             self.token_bytes[i] = bytes(to_byte[c] for c in token)
         for i, t in added.items():
             self.token_bytes[i] = t.content.encode()
-        #: ``joined[a, b]``: some token holds byte b right after byte a.
+        #: ``joined[a, b]``: some token, or what stands for one, holds byte b right after byte a.
         self.joined = np.zeros((256, 256), bool)
-        for token in self.token_bytes[list(vocabulary.values())]:
+        for token in [*self.token_bytes[list(vocabulary.values())], *self.stand_ins]:
             for a, b in zip(token, token[1:]):
                 self.joined[a, b] = True
         self.limit = cached
-        #: Ids by what stands between two spaces. The ids are those of a space and the piece;
-        #: a piece with no space before it is kept with NO_SPACE after it.
-        self.by_piece: dict[str, bytes] = {NO_SPACE: b""}
-        self.by_fragment: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces fragment by fragment and keep their ids."""
-        # Pieces are split into words together, except those that another piece beside them would change.
-        alone = {p for p in pieces if p[-1:] == NO_SPACE or not p[-1:].strip()}
-        pieces = [p for p in pieces if p not in alone] + list(alone)
-        whole = [p[:-1] if p[-1:] == NO_SPACE else " " + p for p in pieces]
-        text = "".join(whole)
-        split = (WORDS if UNCOMMON.search(text) else COMMON_WORDS).findall
-        words = split("".join(whole[:len(whole) - len(alone)]))
-        for piece in whole[len(whole) - len(alone):]:
-            words += split(piece)
-        raw = text.encode()
+        #: Ids by fragment.
+        self.by_piece: dict[bytes, bytes] = {}
+
+    def _learn(self, piece: bytes) -> bytes:
+        """Encode a fragment and keep its ids."""
+        ids = self.stand_ins.get(piece)
+        if ids is None:
+            letters = piece.decode("latin-1").translate(self.to_letters)
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        self.by_piece[piece] = ids
+        return ids
+
+    def _cut(self, text: str) -> pa.DictionaryArray:
+        """The fragments of texts that end with TEXT_END."""
+        raw = text.encode("utf-8", "surrogatepass")
         data = np.frombuffer(raw, np.uint8)
-        # Where each character starts in the bytes, and where the last one ends.
-        places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        cut = np.append(~self.joined[data[:-1], data[1:]], True)
-        cut[places[np.cumsum([len(w) for w in words])] - 1] = True
-        cuts = np.flatnonzero(cut) + 1
-        letters, at = raw.decode("latin-1"), cuts.tolist()
-        fragments = [letters[a:b] for a, b in zip([0, *at], at)]
-        known, tokenize, to_letters = self.by_fragment, self.model.tokenize, self.to_letters
-        if len(known) >= self.limit:
-            known.clear()
-        for fragment in set(fragments).difference(known):
-            known[fragment] = array("I", [t.id for t in tokenize(fragment.translate(to_letters))]).tobytes()
-        ids = [known[f] for f in fragments]
-        id_ends = np.cumsum([len(i) for i in ids])
-        piece_ends = id_ends[np.searchsorted(cuts, places[np.cumsum([len(w) for w in whole])])].tolist()
-        coded = b"".join(ids)
-        self.by_piece.update(zip(pieces, [coded[a:b] for a, b in zip([0, *piece_ends], piece_ends)]))
-
-    def _pieces(self, text: str) -> list[str]:
-        """Cut a text at its spaces, which no word of the pattern crosses."""
-        if SPACE_RUN.search(text):
-            return [w[1:] if w[0] == " " else w + NO_SPACE for w in WORDS.findall(text)]
-        pieces = text.split(" ")
-        pieces[0] += NO_SPACE
-        return pieces
+        starts = np.ones(len(data) + 1, bool)
+        starts[1:-1] = ~self.joined.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        starts[np.flatnonzero((data & 0xC0) != 0x80)[word_starts(text)]] = True
+        places = np.flatnonzero(starts)
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places) - 1,
+                                                [None, pa.py_buffer(places), pa.py_buffer(raw)]).dictionary_encode()
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text."""
-        parts = [self.special_at.split(t) if self.special_at and self.special_at.search(t) else [t]
-                 for t in texts]
-        pieces = [[p if p in self.special else self._pieces(p) for p in ps] for ps in parts]
-        if len(self.by_piece) >= self.limit:
-            self.by_piece.clear()
-            self.by_piece[NO_SPACE] = b""
-        fresh = set().union(*(p for ps in pieces for p in ps if isinstance(p, list))).difference(self.by_piece)
-        if fresh:
-            self._learn(list(fresh))
-        ids = self.by_piece.__getitem__
-        return [np.frombuffer(b"".join(self.special[p] if isinstance(p, str) else b"".join(map(ids, p))
-                                       for p in ps), np.uint32) for ps in pieces]
+        if not texts:
+            return []
+        text = TEXT_END.join([*texts, ""])
+        if self.special_at:
+            text = self.special_at.sub(lambda m: self.special[m[0]], text)
+        pieces = self._cut(text)
+        codes, found = pieces.indices.to_numpy(), pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self.by_piece.get
+        ids = [i if (i := known(p)) is not None else self._learn(p) for p in found]
+        if len(self.by_piece) > self.limit:
+            # What this batch holds is likely to come again.
+            self.by_piece = dict(zip(found[:self.limit], ids))
+        # All ids of the batch's different fragments in a row are read in the order of the texts.
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        taken = sizes[codes]
+        ends = np.cumsum(taken)
+        shift = (np.cumsum(sizes) - sizes)[codes] - (ends - taken)
+        every = np.frombuffer(b"".join(ids), np.uint32)[np.repeat(shift, taken) + np.arange(ends[-1])]
+        text_end = found.index(TEXT_END.encode("utf-8", "surrogatepass"))
+        return np.split(every, ends[codes == text_end][:-1])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one whole text."""

@@ -17,6 +17,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from rivulet.session import scratch_path
 from rivulet.sources.files import write_parallelism
 
 BLOCK = 64  # bytes of a plane between two entries of its directory of ones
+TEXT_BYTES = 4 << 20  # of texts are encoded at once, or one longer text with its neighbours
 SHARD_DDL = ("part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, "
              "planes binary")
 ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
@@ -157,8 +159,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
                 "planes": pa.array([WaveletMatrix.build(whole).to_bytes()], pa.binary())})
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                some = batch.slice(at, 64)
+            # Texts are encoded together up to TEXT_BYTES, so that words they share are looked up once.
+            held_bytes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // TEXT_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(held_bytes)) + 1).tolist(), batch.num_rows]
+            for start, stop in zip(cuts, cuts[1:]):
+                some = batch.slice(start, stop - start)
                 for doc_id, found in zip(some["doc_id"].to_pylist(), encoder.encode_all(some["text"].to_pylist())):
                     doc_ids.append(doc_id)
                     ids.append(np.append(found, np.uint32(end_id)))
